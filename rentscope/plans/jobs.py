@@ -380,3 +380,249 @@ def assemble_context(spark: SparkSession, root: str) -> DataFrame:
 
 def retrieval_context(spark: SparkSession, root: str) -> DataFrame:
     return retrieval.retrieval_context(read_table(spark, root, "ask_requests"), read_listings(spark, root))
+
+
+# ---- DuckDB statements of what some jobs return, over the same tables as views ----------
+# They restate each result from the raw tables, independently of the Spark code, and
+# are used as checks. Text matching folds only A-Z (``translate``); DuckDB's LIKE has no
+# escape character, so a backslash in a term is literal as in the jobs.
+
+_UP, _LOW = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def _sql_like(col: str, term: str) -> str:
+    return (f"coalesce(translate({col}, '{_UP}', '{_LOW}') LIKE "
+            f"'%' || translate({term}, '{_UP}', '{_LOW}') || '%', false)")
+
+
+def _sql_round_whole(x: str) -> str:
+    return f"CAST(round_even(nullif({x}, 0), 0) AS BIGINT)"
+
+
+def _sql_round_tenth(x: str) -> str:
+    return f"CAST(printf('%.1f', nullif({x}, 0)) AS DOUBLE)"
+
+
+def _sql_pct(k: str, n: str) -> str:
+    return f"CAST(round_even(100.0::DOUBLE * ({k}) / ({n}), 0) AS BIGINT)"
+
+
+SCAN_CAPTURES_SQL = """
+SELECT capture_id, run_id, url, status, fetched_at, html FROM captures WHERE status < 400
+"""
+
+LATEST_CAPTURE_PER_URL_SQL = """
+SELECT capture_id, run_id, url, status, fetched_at, html FROM captures WHERE status < 400
+QUALIFY row_number() OVER (PARTITION BY run_id, url ORDER BY fetched_at DESC, capture_id DESC) = 1
+"""
+
+CAPTURE_STATUS_SUMMARY_SQL = """
+SELECT r.run_id,
+       count(c.capture_id)::BIGINT AS fetched,
+       (count(*) FILTER (WHERE c.status < 400))::BIGINT AS ok,
+       (count(*) FILTER (WHERE c.status BETWEEN 400 AND 499))::BIGINT AS client_errors,
+       (count(*) FILTER (WHERE c.status >= 500))::BIGINT AS server_errors,
+       (count(c.capture_id) - count(DISTINCT c.url))::BIGINT AS repeats
+FROM crawl_runs r LEFT JOIN captures c ON c.run_id = r.run_id
+GROUP BY r.run_id
+"""
+
+CATEGORY_PAGES_SQL = r"""
+WITH mp AS (
+  SELECT run_id, max(coalesce(TRY_CAST(regexp_extract(url, '[?&]pn=(\d+)', 1) AS INTEGER), 0)) AS mx
+  FROM captures WHERE contains(url, '/en/category/') GROUP BY run_id),
+pages AS (
+  SELECT r.run_id, r.category, g.page_no,
+         'https://rentals.example' || c.path || '?n=' || c.district_codes
+           || CASE WHEN g.page_no > 0 THEN '&pn=' || g.page_no ELSE '' END AS url
+  FROM crawl_runs r LEFT JOIN categories c ON c.category = r.category LEFT JOIN mp ON mp.run_id = r.run_id,
+       LATERAL (SELECT unnest(range(0, CASE WHEN r.max_pages IS NOT NULL THEN r.max_pages
+                                            ELSE coalesce(mp.mx, 0) + 1 END)) AS page_no) g),
+caps AS (
+  SELECT run_id, url, capture_id, status FROM captures
+  WHERE status < 400 AND contains(url, '/en/category/')
+  QUALIFY row_number() OVER (PARTITION BY run_id, url ORDER BY fetched_at DESC, capture_id DESC) = 1)
+SELECT p.run_id, p.category, CAST(p.page_no AS INTEGER) AS page_no, p.url, k.capture_id, k.status
+FROM pages p LEFT JOIN caps k ON k.run_id = p.run_id AND k.url = p.url
+"""
+
+_SQL_LISTINGS = r"""
+lst AS (
+  SELECT *, CASE WHEN regexp_matches(created_at, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
+                 THEN TRY_CAST(created_at AS TIMESTAMP) END AS created_ts,
+         CASE WHEN json_valid(price_history) AND json_type(price_history) = 'ARRAY'
+              THEN from_json(price_history, '["VARCHAR"]') ELSE [] END AS history
+  FROM listing_rows)
+"""
+
+DISTRICT_OVERVIEW_SQL = f"""
+SELECT district, count(*)::BIGINT AS count,
+       {_sql_round_whole('avg(price)')} AS avg_price, min(price) AS min_price, max(price) AS max_price,
+       {_sql_round_tenth('avg(floor_area)')} AS avg_area, {_sql_round_tenth('avg(rooms)')} AS avg_rooms,
+       {_sql_pct("count(*) FILTER (WHERE has_ac <> 0)", "count(*)")} AS pct_ac,
+       {_sql_pct("count(*) FILTER (WHERE elevator <> 0)", "count(*)")} AS pct_elevator,
+       {_sql_pct("count(*) FILTER (WHERE has_internet <> 0)", "count(*)")} AS pct_internet,
+       {_sql_pct("count(*) FILTER (WHERE is_dealer <> 0)", "count(*)")} AS pct_dealer,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, district) AS INTEGER) AS pos
+FROM listing_rows WHERE district IS NOT NULL AND price IS NOT NULL
+GROUP BY district
+"""
+
+_IN_TERM = _sql_like("district", f"'{DEFAULT_DISTRICT_TERM}'")
+
+
+def _breakdown_sql(column: str, name: str) -> str:
+    return f"""
+SELECT {column} AS {name}, count(*)::BIGINT AS count, {_sql_round_whole('avg(price)')} AS avg_price
+FROM listing_rows WHERE {_IN_TERM} AND {column} IS NOT NULL GROUP BY {column}
+"""
+
+
+DISTRICT_BY_ROOMS_SQL = _breakdown_sql("rooms", "rooms")
+DISTRICT_BY_RENOVATION_SQL = _breakdown_sql("renovation", "type")
+DISTRICT_BY_CONSTRUCTION_SQL = _breakdown_sql("construction_type", "type")
+
+DISTRICT_PRICE_PER_SQM_SQL = f"""
+WITH r AS (SELECT CASE WHEN price IS NOT NULL AND floor_area > 0 THEN price / floor_area END AS x
+           FROM listing_rows WHERE {_IN_TERM})
+SELECT {_sql_round_tenth('avg(x)')} AS avg_ppsqm, {_sql_round_tenth('min(x)')} AS min_ppsqm,
+       {_sql_round_tenth('max(x)')} AS max_ppsqm
+FROM r
+"""
+
+DISTRICT_AMENITIES_SQL = f"""
+WITH m AS (SELECT * FROM listing_rows WHERE {_IN_TERM}),
+n AS (SELECT greatest(count(*), 1) AS n FROM m)
+{" UNION ALL ".join(
+    f"SELECT '{name}' AS amenity, {_sql_pct(f'(SELECT count(*) FROM m WHERE {flag} <> 0)', 'n')} AS pct FROM n"
+    for name, flag in reports.REPORT_AMENITIES)}
+"""
+
+DISTRICT_PRICE_TRENDS_SQL = f"""
+WITH {_SQL_LISTINGS.strip()}
+SELECT coalesce(sum(len(list_filter(history, lambda e: contains(e, '▼')))), 0)::BIGINT AS total_drops,
+       coalesce(sum(len(list_filter(history, lambda e: NOT contains(e, '▼') AND contains(e, '▲')))), 0)::BIGINT
+         AS total_increases,
+       (count(*) FILTER (WHERE len(history) > 0))::BIGINT AS listings_with_changes
+FROM lst WHERE {_IN_TERM}
+"""
+
+NEWEST_FIRST_SQL = f"""
+WITH {_SQL_LISTINGS.strip()}
+SELECT id, created_ts AS created_at,
+       row_number() OVER (ORDER BY created_ts DESC NULLS LAST, id ASC)::BIGINT AS rank
+FROM lst
+"""
+
+FILTER_AREA_SQL = f"""
+SELECT id, floor_area FROM listing_rows
+WHERE floor_area >= {DEFAULT_AREA[0]} AND floor_area <= {DEFAULT_AREA[1]}
+"""
+
+FILTER_KEYWORDS_SQL = "SELECT id FROM listing_rows WHERE " + " AND ".join(
+    f"({_sql_like('title', repr(k))} OR {_sql_like('description', repr(k))})" for k in DEFAULT_KEYWORDS)
+
+LISTING_ROWS_BAD_JSON_SQL = """
+WITH t AS (
+  SELECT id, 'photos' AS "column", photos AS value FROM listing_rows
+  UNION ALL SELECT id, 'price_history', price_history FROM listing_rows)
+SELECT id, "column", value FROM t
+WHERE value IS NOT NULL AND NOT (CASE WHEN json_valid(value) AND json_type(value) = 'ARRAY'
+  THEN coalesce(list_bool_and(list_transform(json_extract(value, '$[*]'), lambda x: json_type(x) = 'VARCHAR')), true)
+  ELSE false END)
+"""
+
+UPSERT_COUNTS_SQL = """
+WITH runs AS (SELECT run_id, count(*) AS n_rows, max(as_of) AS as_of FROM listing_batches GROUP BY run_id),
+firsts AS (SELECT id, min(run_id) AS run_id FROM listing_batches GROUP BY id),
+ins AS (SELECT run_id, count(*) AS n FROM firsts f
+        WHERE NOT EXISTS (SELECT 1 FROM listing_rows r WHERE r.id = f.id) GROUP BY run_id)
+SELECT runs.run_id, runs.as_of, runs.n_rows::BIGINT AS rows, coalesce(ins.n, 0)::BIGINT AS inserted,
+       (runs.n_rows - coalesce(ins.n, 0))::BIGINT AS updated
+FROM runs LEFT JOIN ins ON ins.run_id = runs.run_id
+"""
+
+PRICE_CHANGE_EVENTS_SQL = """
+WITH per AS (
+  SELECT run_id, id, price, as_of FROM listing_batches
+  QUALIFY row_number() OVER (PARTITION BY run_id, id ORDER BY page_no DESC, card_pos DESC) = 1),
+seq AS (
+  SELECT id, run_id, as_of, price, lag(price) OVER w AS old_price, row_number() OVER w AS n
+  FROM per WINDOW w AS (PARTITION BY id ORDER BY run_id))
+SELECT id, run_id, as_of, old_price, price AS new_price FROM seq
+WHERE n > 1 AND old_price IS DISTINCT FROM price
+"""
+
+_SQL_SEARCH_PAIRS = f"""
+req AS (SELECT DISTINCT * FROM search_requests),
+lst AS (SELECT *, CASE WHEN regexp_matches(created_at, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}$')
+                       THEN TRY_CAST(created_at AS TIMESTAMP) END AS created_ts FROM listing_rows),
+pairs AS (
+  SELECT r.request_id, r.page, r.page_size, l.id, l.title, l.price, l.district, l.rooms, l.floor_area,
+         l.is_dealer, l.created_ts
+  FROM req r JOIN lst l ON
+    (r.q IS NULL OR r.q = '' OR {_sql_like('l.title', 'r.q')} OR {_sql_like('l.description', 'r.q')}
+       OR {_sql_like('l.district', 'r.q')} OR {_sql_like('l.address', 'r.q')})
+    AND (r.district IS NULL OR r.district = '' OR {_sql_like('l.district', 'r.district')})
+    AND (r.min_rooms IS NULL OR coalesce(l.rooms >= r.min_rooms, false))
+    AND (r.max_rooms IS NULL OR coalesce(l.rooms <= r.max_rooms, false))
+    AND (r.min_price IS NULL OR coalesce(l.price >= r.min_price, false))
+    AND (r.max_price IS NULL OR coalesce(l.price <= r.max_price, false))
+    AND (NOT coalesce(r.dealer_only, false) OR coalesce(l.is_dealer <> 0, false)))
+"""
+
+SEARCH_MATCHES_SQL = f"WITH {_SQL_SEARCH_PAIRS.strip()}\nSELECT DISTINCT request_id, id FROM pairs"
+
+SEARCH_COUNT_SQL = f"""
+WITH {_SQL_SEARCH_PAIRS.strip()},
+valid AS (SELECT request_id, page_size FROM req WHERE page >= 1 AND page_size BETWEEN 1 AND 100),
+c AS (SELECT request_id, count(*) AS n FROM pairs GROUP BY request_id)
+SELECT v.request_id, coalesce(c.n, 0)::BIGINT AS total,
+       CAST(CASE WHEN coalesce(c.n, 0) = 0 THEN 0 ELSE (c.n + v.page_size - 1) // v.page_size END AS BIGINT) AS pages
+FROM valid v LEFT JOIN c ON c.request_id = v.request_id
+"""
+
+SEARCH_LISTINGS_SQL = f"""
+WITH {_SQL_SEARCH_PAIRS.strip()},
+ranked AS (
+  SELECT p.*, row_number() OVER (PARTITION BY request_id ORDER BY created_ts DESC NULLS LAST, id ASC) AS rank,
+         count(*) OVER (PARTITION BY request_id) AS total
+  FROM pairs p WHERE page >= 1 AND page_size BETWEEN 1 AND 100)
+SELECT request_id, rank::BIGINT AS rank, id, title, price, created_ts AS created_at, total::BIGINT AS total,
+       ((total + page_size - 1) // page_size)::BIGINT AS pages
+FROM ranked WHERE rank > (page::BIGINT - 1) * page_size AND rank <= page::BIGINT * page_size
+"""
+
+SEARCH_REQUEST_REJECTS_SQL = """
+SELECT DISTINCT request_id, page, page_size,
+       CASE WHEN NOT coalesce(page >= 1, false) AND NOT coalesce(page_size BETWEEN 1 AND 100, false) THEN 'both'
+            WHEN NOT coalesce(page >= 1, false) THEN 'page' ELSE 'page_size' END AS reason
+FROM search_requests
+WHERE NOT coalesce(page >= 1, false) OR NOT coalesce(page_size BETWEEN 1 AND 100, false)
+"""
+
+MARKET_STATS_SQL = f"""
+WITH {_SQL_SEARCH_PAIRS.strip()},
+a AS (SELECT request_id, count(*) AS total, count(*) FILTER (WHERE is_dealer <> 0) AS dealers,
+             count(price) AS with_price, avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price
+      FROM pairs GROUP BY request_id)
+SELECT r.request_id, coalesce(a.total, 0)::BIGINT AS total_listings, coalesce(a.dealers, 0)::BIGINT AS dealer_count,
+       (coalesce(a.total, 0) - coalesce(a.dealers, 0))::BIGINT AS private_count,
+       coalesce(a.with_price, 0)::BIGINT AS with_price, {_sql_round_whole('a.avg_price')} AS avg_price,
+       a.min_price, a.max_price
+FROM (SELECT DISTINCT request_id FROM req) r LEFT JOIN a ON a.request_id = r.request_id
+"""
+
+STATS_BY_DISTRICT_SQL = f"""
+WITH {_SQL_SEARCH_PAIRS.strip()}
+SELECT request_id, district, count(*)::BIGINT AS count, {_sql_round_whole('avg(price)')} AS avg_price,
+       {_sql_round_tenth('avg(floor_area)')} AS avg_area,
+       CAST(row_number() OVER (PARTITION BY request_id ORDER BY count(*) DESC, district) AS INTEGER) AS pos
+FROM pairs WHERE district IS NOT NULL GROUP BY request_id, district
+"""
+
+STATS_BY_ROOMS_SQL = f"""
+WITH {_SQL_SEARCH_PAIRS.strip()}
+SELECT request_id, rooms, count(*)::BIGINT AS count, {_sql_round_whole('avg(price)')} AS avg_price
+FROM pairs WHERE rooms IS NOT NULL GROUP BY request_id, rooms
+"""
