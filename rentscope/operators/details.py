@@ -66,7 +66,8 @@ def detail_photos(html: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Colum
     links = F.regexp_extract_all(html, F.lit(pattern), F.lit(0))
     numbers = F.transform(links, lambda x: F.regexp_extract(x, r"(?U)/(\d+)\.\w+$", 1))
     firsts = F.filter(links, lambda x, i: F.array_position(numbers, numbers[i]) == i + 1)
-    return F.transform(firsts, lambda x: F.concat(F.lit("https:"), x))
+    return F.coalesce(F.transform(firsts, lambda x: F.concat(F.lit("https:"), x)),
+                      F.array().cast("array<string>"))
 
 
 def detail_fragments(detail_pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
