@@ -8,10 +8,11 @@ are mixed as stored: callers that want one currency filter on ``currency`` first
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.functions.numbers import one_decimal_or_null, percent, whole_or_null
+from rentscope.functions.ranking import global_position
 from rentscope.functions.text import like_contains
 
 # Amenities of the drill-down report: (name shown, flag column), in report order.
@@ -38,8 +39,7 @@ def district_overview(listings: DataFrame) -> DataFrame:
         F.count_if(_true("has_ac")).alias("_ac"), F.count_if(_true("elevator")).alias("_el"),
         F.count_if(_true("has_internet")).alias("_net"), F.count_if(_true("is_dealer")).alias("_dealer"),
     )
-    order = Window.orderBy(F.desc("count"), F.asc("district"))
-    return agg.select(
+    shaped = agg.select(
         "district", F.col("count").cast("bigint").alias("count"),
         whole_or_null(F.col("_avg_price")).alias("avg_price"),
         "min_price", "max_price",
@@ -49,7 +49,9 @@ def district_overview(listings: DataFrame) -> DataFrame:
         percent(F.col("_el"), F.col("count")).alias("pct_elevator"),
         percent(F.col("_net"), F.col("count")).alias("pct_internet"),
         percent(F.col("_dealer"), F.col("count")).alias("pct_dealer"),
-    ).withColumn("pos", F.row_number().over(order))
+    )
+    ranked = global_position(shaped, [F.desc("count"), F.asc("district")], "pos")
+    return ranked.select(*shaped.columns, F.col("pos").cast("int").alias("pos"))
 
 
 def in_districts(listings: DataFrame, term: str) -> DataFrame:
@@ -139,14 +141,14 @@ def district_report(listings: DataFrame, term: str | None = None) -> DataFrame:
                    pct_dealer=F.col("pct_dealer"))]
     if term:
         by_rooms = district_by_rooms(listings, term)
-        parts.append(shape(by_rooms, "rooms", label=F.col("rooms").cast("string"),
-                           pos=F.row_number().over(Window.orderBy("rooms")),
+        by_rooms = global_position(by_rooms, [F.asc("rooms")], "pos")
+        parts.append(shape(by_rooms, "rooms", label=F.col("rooms").cast("string"), pos=F.col("pos"),
                            count=F.col("count"), avg_price=F.col("avg_price")))
         for section, df in [("renovation", district_by_renovation(listings, term)),
                             ("construction", district_by_construction(listings, term))]:
+            df = global_position(df, [F.desc("count"), F.asc("type")], "pos")
             parts.append(shape(df, section, label=F.col("type"), count=F.col("count"),
-                               avg_price=F.col("avg_price"),
-                               pos=F.row_number().over(Window.orderBy(F.desc("count"), "type"))))
+                               avg_price=F.col("avg_price"), pos=F.col("pos")))
         ppsqm = district_price_per_sqm(listings, term)
         parts.append(shape(ppsqm, "price_per_sqm", value=F.col("avg_ppsqm"),
                            min_value=F.col("min_ppsqm"), max_value=F.col("max_ppsqm")))

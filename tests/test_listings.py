@@ -196,3 +196,18 @@ def test_repost_clusters_match_union_find(spark, scale):
            for r in history.repost_clusters(listings_src.import_rows(read_table(spark, root, "listing_rows"))).collect()}
     want = {id_: (find(id_), sizes[find(id_)]) for id_ in ids}
     assert got == want
+
+
+def test_streaming_jobs_equal_batch_jobs(spark):
+    from rentscope.plans import jobs
+    from rentscope.streaming import jobs as stream_jobs
+
+    root = _root("sf0.01")
+    a = stream_jobs.streaming_ingest_captures(spark, root)
+    b = jobs.ingest_captures(spark, root)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    overview = stream_jobs.streaming_district_overview(spark, root)
+    final = listings.apply_runs(jobs.read_listings(spark, root), read_table(spark, root, "listing_batches"))
+    from rentscope.operators.reports import district_overview
+    want = district_overview(final)
+    assert overview.exceptAll(want).count() == 0 and want.exceptAll(overview).count() == 0
