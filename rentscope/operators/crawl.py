@@ -19,6 +19,39 @@ def detail_captures(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
     return latest_capture_per_url(captures.where(F.col("url").contains(profile.item_marker)))
 
 
+def winning_capture_ids(captures: DataFrame, marker: str) -> DataFrame:
+    """capture_id of the capture that counts for each run and URL containing ``marker``,
+    chosen from metadata alone (no page bodies move)."""
+    meta = captures.where((F.col("status") < 400) & F.col("url").contains(marker)) \
+        .select("capture_id", "run_id", "url", "fetched_at")
+    return (meta.groupBy("run_id", "url")
+            .agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
+            .select("capture_id"))
+
+
+def category_page_cards(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Cards of the category pages that count (latest successful capture per run and URL).
+
+    Every successful capture is tokenized where it lies and only the compact cards are
+    cut to the winning captures, so page bodies are never shuffled.
+    """
+    from rentscope.operators.cards import extract_cards
+    ok = captures.where((F.col("status") < 400) & F.col("url").contains(profile.category_marker))
+    cards = extract_cards(ok, profile, with_capture_id=True)
+    winners = winning_capture_ids(captures, profile.category_marker)
+    return cards.join(winners, "capture_id", "left_semi").drop("capture_id")
+
+
+def detail_page_fragments(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Fragments of the detail pages that count, tokenized in place and then cut to the
+    winning captures (page bodies are never shuffled)."""
+    from rentscope.operators.details import detail_fragments
+    ok = captures.where((F.col("status") < 400) & F.col("url").contains(profile.item_marker))
+    frags = detail_fragments(ok.select("run_id", "url", "capture_id", "html"), profile)
+    winners = winning_capture_ids(captures, profile.item_marker)
+    return frags.join(winners, "capture_id", "left_semi").drop("capture_id")
+
+
 def category_pages(crawl_runs: DataFrame, categories: DataFrame, captures: DataFrame,
                    profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Expected category page URLs per run (pages 0 .. cap - 1) and the capture of each.

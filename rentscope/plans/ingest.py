@@ -42,12 +42,13 @@ def crawl_frames(captures: DataFrame, crawl_runs: DataFrame, categories: DataFra
                  profile: SiteProfile = DEFAULT_PROFILE, persist: bool = False) -> CrawlFrames:
     """Every intermediate table from captured pages to enriched cards.
 
-    With ``persist`` the tokenized cards and detail records are checkpointed to the
-    shared folder: the Python tokenizer then runs once per page even though several
+    Every successful capture is tokenized where it lies; only the compact cards and
+    detail records are then cut to the capture that counts per run and URL, so page
+    bodies are never shuffled. With ``persist`` the tokenized output is checkpointed
+    to the shared folder: the tokenizer then runs once per page even though several
     steps read its output, and a lost executor does not re-run it.
     """
-    raw_cards = extract_cards(category_captures(captures, profile), profile)
-    details = parse_details(detail_fragments(detail_captures(captures, profile), profile), profile)
+    raw_cards, details = parse_captures(captures, profile)
     if persist:
         shared_dir(captures.sparkSession)
         raw_cards = raw_cards.checkpoint()

@@ -74,11 +74,11 @@ def pages_until_empty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_cards(spark: SparkSession, root: str) -> DataFrame:
-    return cards_op.extract_cards(crawl.category_captures(_captures(spark, root)))
+    return crawl.category_page_cards(_captures(spark, root))
 
 
 def _card_fields(spark, root):
-    return cards_op.card_fields(cards_op.extract_cards(crawl.category_captures(_captures(spark, root))))
+    return cards_op.card_fields(crawl.category_page_cards(_captures(spark, root)))
 
 
 def card_identity(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +107,7 @@ def normalize_cards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fragments(spark, root):
-    return details.detail_fragments(crawl.detail_captures(_captures(spark, root)))
+    return crawl.detail_page_fragments(_captures(spark, root))
 
 
 def extract_attributes(spark: SparkSession, root: str) -> DataFrame:

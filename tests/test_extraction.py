@@ -167,7 +167,7 @@ def test_cards_match_python_rules(spark, scale):
             fields = page_rules.card(href, title, price, summary, images)
             fields.update(title=title, is_dealer=dealer)
             want[(run, url, pos)] = fields
-    raw = cards_op.extract_cards(crawl.category_captures(read_table(spark, root, "captures")))
+    raw = crawl.category_page_cards(read_table(spark, root, "captures"))
     got = {(r["run_id"], r["page_url"], r["card_pos"]): r.asDict()
            for r in cards_op.card_fields(raw).collect()}
     assert set(got) == set(want)
@@ -182,7 +182,7 @@ def test_details_match_python_rules(spark, scale):
     if not os.path.isdir(root):
         pytest.skip("no tables")
     pages = _latest(_captures(root), "/en/item/")
-    frags = details.detail_fragments(crawl.detail_captures(read_table(spark, root, "captures")))
+    frags = crawl.detail_page_fragments(read_table(spark, root, "captures"))
     got = {(r["run_id"], r["url"]): r.asDict() for r in details.parse_details(frags).collect()}
     assert set(got) == set(pages)
     names = [f for f, _ in ATTRIBUTE_FIELDS]
