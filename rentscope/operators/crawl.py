@@ -82,13 +82,16 @@ def category_pages(crawl_runs: DataFrame, categories: DataFrame, captures: DataF
         .select("run_id", "category", "page_no", "url", "capture_id", "status")
 
 
-def pages_until_empty(pages: DataFrame, cards: DataFrame) -> tuple[DataFrame, DataFrame]:
+def pages_until_empty(pages: DataFrame, cards: DataFrame,
+                      crawl_runs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Keep each run's pages up to, not including, the first page that has no capture
     or no cards.
 
     ``pages`` comes from :func:`category_pages`, ``cards`` from ``extract_cards``.
     Returns (kept pages with run_id, category, page_no, url, n_cards, running_total;
-    one row per run saying where and why it stopped).
+    one row per run with pages: ``stop_page``, the first page not kept, and
+    ``reason``: no_capture, no_cards, or when every listed page was kept page_cap, or
+    last_captured_page for a run without a cap when ``crawl_runs`` is given).
     """
     counts = cards.groupBy("run_id", F.col("page_url").alias("url")).agg(F.count(F.lit(1)).alias("n"))
     per_page = (pages.join(counts, ["run_id", "url"], "left")
@@ -101,7 +104,16 @@ def pages_until_empty(pages: DataFrame, cards: DataFrame) -> tuple[DataFrame, Da
     ordered = run.orderBy("page_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     kept = kept.select("run_id", "category", "page_no", "url", "n_cards",
                        F.sum("n_cards").over(ordered).cast("bigint").alias("running_total"))
-    stops = (per_page.where(F.col("page_no") == F.col("stop_at"))
-             .select("run_id", F.col("page_no").alias("stop_page"),
-                     F.when(F.col("capture_id").isNull(), "no_capture").otherwise("no_cards").alias("reason")))
+    first_bad = per_page.where(F.col("page_no") == F.col("stop_at")).select(
+        "run_id", F.when(F.col("capture_id").isNull(), "no_capture").otherwise("no_cards").alias("bad_reason"))
+    stops = (pages.groupBy("run_id").agg(F.max("page_no").alias("last_page"))
+             .join(per_page.select("run_id", "stop_at").distinct(), "run_id", "left")
+             .join(first_bad, "run_id", "left"))
+    end = F.lit("page_cap")
+    if crawl_runs is not None:
+        stops = stops.join(crawl_runs.select("run_id", "max_pages"), "run_id", "left")
+        end = F.when(F.col("max_pages").isNull(), F.lit("last_captured_page")).otherwise(end)
+    stops = stops.select("run_id",
+                         F.coalesce(F.col("stop_at"), F.col("last_page") + 1).cast("int").alias("stop_page"),
+                         F.coalesce(F.col("bad_reason"), end).alias("reason"))
     return kept, stops

@@ -88,7 +88,7 @@ def frames_from_parsed(meta: DataFrame, raw_cards: DataFrame, details: DataFrame
     if "capture_id" in details.columns:
         winners = detail_captures(meta, profile).select("capture_id")
         details = details.join(winners, "capture_id", "left_semi").drop("capture_id")
-    kept, stops = pages_until_empty(pages, raw_cards)
+    kept, stops = pages_until_empty(pages, raw_cards, crawl_runs)
     cards, rejects = normalize_cards(card_fields(raw_cards, profile), kept)
     enriched = enrich(cards, details, crawl_runs)
     return CrawlFrames(errors, pages, raw_cards, kept, stops, cards, rejects, details, enriched)

@@ -73,6 +73,11 @@ def pages_until_empty(spark: SparkSession, root: str) -> DataFrame:
     return frames.kept_pages.select("run_id", "page_no", "n_cards", "running_total")
 
 
+def crawl_run_stops(spark: SparkSession, root: str) -> DataFrame:
+    """Where each crawl run stopped: the first page not kept and why."""
+    return _frames(spark, root).stops
+
+
 def extract_cards(spark: SparkSession, root: str) -> DataFrame:
     return crawl.category_page_cards(_captures(spark, root))
 
