@@ -24,6 +24,9 @@ from rentscope.storage import job_dir
 
 DEFAULT_DISTRICT_TERM = "old"
 DEFAULT_KEYWORDS = ("balcony",)
+DEFAULT_TEXT_TERM = "quiet"
+DEFAULT_ROOMS = (2, 3)
+DEFAULT_PRICE = (10000, 40000)
 DEFAULT_AREA = (40.0, 80.0)
 DEFAULT_IDS = ("7000001", "10000191", "no such id", "7000001")
 DEFAULT_SQL = ("SELECT district, count(*) AS listings, avg(price) AS avg_price "
@@ -256,6 +259,47 @@ def newest_first(spark: SparkSession, root: str) -> DataFrame:
     return ordered.select("id", "created_at", F.col("rank").cast("bigint").alias("rank"))
 
 
+def filter_text(spark: SparkSession, root: str, q: str = DEFAULT_TEXT_TERM) -> DataFrame:
+    """Listings with the phrase in title, description, district or address."""
+    return read_listings(spark, root).where(filters.text_match(q)).select("id")
+
+
+def filter_district(spark: SparkSession, root: str, term: str = DEFAULT_DISTRICT_TERM) -> DataFrame:
+    """Listings whose district contains the term (several districts can match)."""
+    return read_listings(spark, root).where(filters.district_match(term)).select("id", "district")
+
+
+def filter_rooms(spark: SparkSession, root: str, min_rooms=DEFAULT_ROOMS[0], max_rooms=DEFAULT_ROOMS[1]) -> DataFrame:
+    return read_listings(spark, root).where(filters.between("rooms", min_rooms, max_rooms)).select("id", "rooms")
+
+
+def filter_price(spark: SparkSession, root: str, min_price=DEFAULT_PRICE[0], max_price=DEFAULT_PRICE[1]) -> DataFrame:
+    return read_listings(spark, root).where(filters.between("price", min_price, max_price)).select("id", "price")
+
+
+def filter_dealer(spark: SparkSession, root: str, dealer_only: bool = True) -> DataFrame:
+    return read_listings(spark, root).where(filters.dealer(dealer_only)).select("id")
+
+
+def filter_combined(spark: SparkSession, root: str) -> DataFrame:
+    """Every filter at once, with the example parameters of the single filters."""
+    cond = filters.combined(q=DEFAULT_TEXT_TERM, district=DEFAULT_DISTRICT_TERM, min_rooms=DEFAULT_ROOMS[0],
+                            max_rooms=DEFAULT_ROOMS[1], min_price=DEFAULT_PRICE[0], max_price=DEFAULT_PRICE[1],
+                            min_area=DEFAULT_AREA[0], max_area=DEFAULT_AREA[1], dealer_only=False,
+                            keywords=DEFAULT_KEYWORDS)
+    return read_listings(spark, root).where(cond).select("id")
+
+
+def lookup_listing(spark: SparkSession, root: str, listing_id: str = DEFAULT_IDS[0]) -> DataFrame:
+    """One stored listing by exact id (no row when absent)."""
+    return filters.lookup(read_listings(spark, root), [listing_id]).select(*TABLE_OUTPUT_COLUMNS)
+
+
+def nest_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Landed listing rows as nested records: 8 top-level fields and 7 sub-records."""
+    return listings_src.nest(read_table(spark, root, "listing_batches"), ["run_id", "page_no", "card_pos"])
+
+
 def filter_keywords(spark: SparkSession, root: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     return filters.keywords(read_listings(spark, root), list(keywords)).select("id")
 
@@ -524,6 +568,17 @@ SELECT id, floor_area FROM listing_rows
 WHERE floor_area >= {DEFAULT_AREA[0]} AND floor_area <= {DEFAULT_AREA[1]}
 """
 
+FILTER_TEXT_SQL = "SELECT id FROM listing_rows WHERE " + " OR ".join(
+    _sql_like(c, repr(DEFAULT_TEXT_TERM)) for c in ("title", "description", "district", "address"))
+
+FILTER_DISTRICT_SQL = f"SELECT id, district FROM listing_rows WHERE {_IN_TERM}"
+
+FILTER_ROOMS_SQL = f"SELECT id, rooms FROM listing_rows WHERE rooms BETWEEN {DEFAULT_ROOMS[0]} AND {DEFAULT_ROOMS[1]}"
+
+FILTER_PRICE_SQL = f"SELECT id, price FROM listing_rows WHERE price BETWEEN {DEFAULT_PRICE[0]} AND {DEFAULT_PRICE[1]}"
+
+FILTER_DEALER_SQL = "SELECT id FROM listing_rows WHERE is_dealer <> 0"
+
 FILTER_KEYWORDS_SQL = "SELECT id FROM listing_rows WHERE " + " AND ".join(
     f"({_sql_like('title', repr(k))} OR {_sql_like('description', repr(k))})" for k in DEFAULT_KEYWORDS)
 

@@ -24,6 +24,11 @@ CASES = {
     "newest_first": (jobs.newest_first, jobs.NEWEST_FIRST_SQL),
     "filter_area": (jobs.filter_area, jobs.FILTER_AREA_SQL),
     "filter_keywords": (jobs.filter_keywords, jobs.FILTER_KEYWORDS_SQL),
+    "filter_text": (jobs.filter_text, jobs.FILTER_TEXT_SQL),
+    "filter_district": (jobs.filter_district, jobs.FILTER_DISTRICT_SQL),
+    "filter_rooms": (jobs.filter_rooms, jobs.FILTER_ROOMS_SQL),
+    "filter_price": (jobs.filter_price, jobs.FILTER_PRICE_SQL),
+    "filter_dealer": (jobs.filter_dealer, jobs.FILTER_DEALER_SQL),
     "listing_rows_bad_json": (jobs.listing_rows_bad_json, jobs.LISTING_ROWS_BAD_JSON_SQL),
     "upsert_counts": (jobs.upsert_counts, jobs.UPSERT_COUNTS_SQL),
     "price_change_events": (jobs.price_change_events, jobs.PRICE_CHANGE_EVENTS_SQL),
