@@ -1,9 +1,11 @@
 """Positions 1..n over a whole DataFrame without funnelling it into one task.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into a single
-partition. Instead the rows are range-partitioned on the sort key, numbered inside
-each partition, and shifted by the number of rows in all earlier partitions (a table
-with one row per partition, so its size is bounded by the partition count).
+partition. Instead the rows are range-partitioned on the sort key and sorted inside
+each partition; ``monotonically_increasing_id`` then encodes each row's partition and
+its index inside the partition, and every row is shifted by the number of rows in
+all earlier partitions (a table with one row per partition, so its size is bounded by
+the partition count). One shuffle, like a plain global sort.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LOW_BITS = 33
+
 
 def global_position(df: DataFrame, order: list[Column], name: str = "pos",
                     partitions: int | None = None) -> DataFrame:
@@ -18,10 +22,13 @@ def global_position(df: DataFrame, order: list[Column], name: str = "pos",
     the caller so that the order is total)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_off") + F.col("_local")))
-            .drop("_pid", "_local", "_off"))
+    ranged = df.repartitionByRange(n, *order)
+    tagged = ranged.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
+    split = tagged.select("*", F.shiftright("_mid", _LOW_BITS).alias("_part"),
+                          (F.col("_mid").bitwiseAND((1 << _LOW_BITS) - 1)).alias("_local"))
+    sizes = ranged.groupBy(F.spark_partition_id().cast("bigint").alias("_part")) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
+    return (split.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_off") + F.col("_local") + 1)
+            .drop("_mid", "_part", "_local", "_off"))

@@ -76,3 +76,15 @@ def test_chunked_broadcast_equals_single_broadcast(spark):
     whole = search.search_pairs(reqs, lst).select("request_id", "id")
     chunked = search.search_pairs(reqs, lst, chunk_size=37).select("request_id", "id")
     assert whole.exceptAll(chunked).count() == 0 and chunked.exceptAll(whole).count() == 0
+
+
+def test_global_position_numbers_rows_in_order(spark):
+    from rentscope.functions.ranking import global_position
+
+    df = spark.range(0, 5000, numPartitions=6).select(
+        F.col("id"), (F.col("id") * 7919 % 101).alias("k"))
+    ranked = global_position(df, [F.col("k").desc(), F.col("id").asc()], "pos", partitions=7).collect()
+    want = sorted(((r["k"], r["id"]) for r in ranked), key=lambda t: (-t[0], t[1]))
+    got = sorted(ranked, key=lambda r: r["pos"])
+    assert [r["pos"] for r in got] == list(range(1, 5001))
+    assert [(r["k"], r["id"]) for r in got] == want
