@@ -96,6 +96,9 @@ class SiteProfile:
     item_marker: str = "/en/item/"
     card_link_marker: str = "/item/"
     default_max_pages: int = 5
+    # The site marks "Elevator: Not available" and "New Construction: No" items as
+    # present; with read_negation such values read as false instead.
+    read_negation: bool = False
     flag_labels: dict = field(default_factory=lambda: dict(FLAG_LABELS))
     measure_labels: tuple = tuple(MEASURE_LABELS)
     key_value_labels: tuple = tuple(KEY_VALUE_LABELS)

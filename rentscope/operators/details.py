@@ -126,6 +126,9 @@ def classify_item(text: Column, disabled: Column, profile: SiteProfile = DEFAULT
     y_rest = F.lower(strip_unicode(F.substring(text, F.length(y_label) + 1, F.lit(1 << 30))))
     y_value = F.when(y_rest.contains("available") | y_rest.contains("yes"), F.lit(True)) \
         .otherwise(~disabled)
+    if profile.read_negation:
+        negated = y_rest.startswith("no") | y_rest.contains("not ")
+        y_value = F.when(negated, F.lit(False)).otherwise(y_value)
 
     null_s, null_d, null_b = F.lit(None).cast("string"), F.lit(None).cast("double"), F.lit(None).cast("boolean")
     rule = (F.when(flag_field.isNotNull(), "flag").when(m_label.isNotNull(), "measure")

@@ -191,3 +191,18 @@ def test_details_match_python_rules(spark, scale):
         for name in names + ["address", "description", "posted_date", "renewed_date", "seller_name",
                              "seller_rating", "photos", "price_history"]:
             assert got[key][name] == want.get(name), (key, name)
+
+
+def test_negation_can_be_read(spark):
+    from dataclasses import replace
+
+    from rentscope.marketplace import DEFAULT_PROFILE
+
+    df = spark.createDataFrame([("ElevatorNot available", False), ("New ConstructionNo", False),
+                                ("ElevatorAvailable", True)], "text string, disabled boolean")
+    plain = [r[0]["bool_value"] for r in df.select(details.classify_item(F.col("text"), F.col("disabled"))).collect()]
+    strict = replace(DEFAULT_PROFILE, read_negation=True)
+    read = [r[0]["bool_value"] for r in
+            df.select(details.classify_item(F.col("text"), F.col("disabled"), strict)).collect()]
+    assert plain == [True, True, True]
+    assert read == [False, False, True]

@@ -211,3 +211,20 @@ def test_streaming_jobs_equal_batch_jobs(spark):
     from rentscope.operators.reports import district_overview
     want = district_overview(final)
     assert overview.exceptAll(want).count() == 0 and want.exceptAll(overview).count() == 0
+
+
+def test_write_listings_publishes_snapshots(spark):
+    from rentscope.plans.store import read_listings_table, write_listings
+
+    root = _root("sf0.01")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    current = listings_src.import_rows(read_table(spark, root, "listing_rows"))
+    batches = read_table(spark, root, "listing_batches")
+    runs = sorted(r[0] for r in batches.select("run_id").distinct().collect())
+    assert read_listings_table(spark, work).count() == 0
+    first = write_listings(batches.where(F.col("run_id").isin(runs[::2])), work, current)
+    second = write_listings(batches.where(~F.col("run_id").isin(runs[::2])), work)
+    assert (first, second) == (1, 2)
+    want = listings.apply_runs(current, batches).select(*TABLE_COLUMNS)
+    got = read_listings_table(spark, work)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
