@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentscope.functions.partitions import spread_if_narrow
 from rentscope.marketplace import DEFAULT_PROFILE, SiteProfile
 from rentscope.sources.captures import latest_capture_per_url
 
@@ -37,7 +38,7 @@ def category_page_cards(captures: DataFrame, profile: SiteProfile = DEFAULT_PROF
     """
     from rentscope.operators.cards import extract_cards
     ok = captures.where((F.col("status") < 400) & F.col("url").contains(profile.category_marker))
-    cards = extract_cards(ok, profile, with_capture_id=True)
+    cards = extract_cards(spread_if_narrow(ok), profile, with_capture_id=True)
     winners = winning_capture_ids(captures, profile.category_marker)
     return cards.join(winners, "capture_id", "left_semi").drop("capture_id")
 
@@ -47,7 +48,7 @@ def detail_page_fragments(captures: DataFrame, profile: SiteProfile = DEFAULT_PR
     winning captures (page bodies are never shuffled)."""
     from rentscope.operators.details import detail_fragments
     ok = captures.where((F.col("status") < 400) & F.col("url").contains(profile.item_marker))
-    frags = detail_fragments(ok.select("run_id", "url", "capture_id", "html"), profile)
+    frags = detail_fragments(spread_if_narrow(ok.select("run_id", "url", "capture_id", "html")), profile)
     winners = winning_capture_ids(captures, profile.item_marker)
     return frags.join(winners, "capture_id", "left_semi").drop("capture_id")
 

@@ -18,6 +18,7 @@ from rentscope.operators.cards import card_fields, extract_cards
 from rentscope.operators.crawl import category_captures, category_pages, detail_captures, pages_until_empty
 from rentscope.operators.details import detail_fragments, parse_details
 from rentscope.operators.listings import apply_runs, enrich, normalize_cards, upsert_counts
+from rentscope.functions.partitions import spread_if_narrow
 from rentscope.marketplace import DEFAULT_PROFILE, SiteProfile
 from rentscope.schema import DATA_COLUMNS
 from rentscope.storage import shared_dir
@@ -63,7 +64,7 @@ def parse_captures(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
     Returns (raw cards of category pages, detail records of detail pages). Used when
     captures arrive piecemeal and the capture that counts is only known later.
     """
-    ok = captures.where(F.col("status") < 400)
+    ok = spread_if_narrow(captures.where(F.col("status") < 400))
     cat = ok.where(F.col("url").contains(profile.category_marker))
     det = ok.where(F.col("url").contains(profile.item_marker))
     raw_cards = extract_cards(cat, profile, with_capture_id=True)

@@ -44,9 +44,24 @@ def formatted(df) -> str:
     return jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+@pytest.fixture(scope="module")
+def wide_tables(spark):
+    """The sf0.01 tables with captures split into many files, as a large input would be."""
+    import os
+    import tempfile
+
+    root = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in os.listdir(root):
+        src = os.path.join(root, name)
+        df = spark.read.parquet(src)
+        (df.repartition(16) if name == "captures.parquet" else df).write.parquet(os.path.join(out, name))
+    return out
+
+
 @pytest.mark.parametrize("name", ["enrich_with_details", "normalize_cards", "extract_cards", "parse_detail_pages"])
-def test_page_bodies_never_shuffled(spark, name):
-    text = formatted(getattr(jobs, name)(spark, data_dir("sf0.01")))
+def test_page_bodies_never_shuffled(spark, wide_tables, name):
+    text = formatted(getattr(jobs, name)(spark, wide_tables))
     assert "MapInArrow" in text
     blocks = text.split("\n\n")
     for block in blocks:
