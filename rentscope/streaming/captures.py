@@ -1,48 +1,107 @@
 """Ingesting captured pages as they land.
 
 Each micro-batch tokenizes only the captures that just arrived and stages the compact
-results (capture metadata without HTML, raw cards, detail records), keyed by the
-micro-batch id so a replay rewrites nothing. The table is then rebuilt from the
-stored listings and everything staged so far: which capture counts for a page, where a
-run stops and which detail page enriches a card can all change when a late capture
-lands, so the rebuild re-derives them instead of patching the previous snapshot.
-Runs without ``finished_at`` store nothing until it is set.
+results (capture metadata without HTML, raw cards, detail records) partitioned by
+run, keyed by the micro-batch id so a replay rewrites nothing. Only the runs touched
+by the micro-batch are then re-derived from their staged data: which capture counts
+for a page, where the run stops and which detail page enriches a card can all change
+when a late capture lands. Each re-derived run replaces that run's earlier cards, and
+the table is the stored listings with the latest cards of every finished run applied
+in run_id order, written as a new complete snapshot. Runs without ``finished_at``
+store nothing until it is set.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rentscope.marketplace import DEFAULT_PROFILE, SiteProfile
-from rentscope.plans.ingest import frames_from_parsed, ingest_table, parse_captures
+from rentscope.operators.listings import apply_runs
+from rentscope.plans.ingest import frames_from_parsed, parse_captures, stored_runs_batch
 from rentscope.schema import TABLE_COLUMNS
 from rentscope.sources import listings as listings_src
+from rentscope.storage import list_children, path_exists
+
+def _path(root: str, *parts: str) -> str:
+    return "/".join([root.rstrip("/"), *parts])
+
+
+def _complete_attempts(spark, root: str) -> dict[int, str]:
+    """epoch -> attempt folder of one complete write per epoch below ``root``."""
+    done = {}
+    for epoch_dir in list_children(spark, root):
+        if not epoch_dir.startswith("epoch=") or not epoch_dir[6:].isdigit():
+            continue
+        for attempt in sorted(list_children(spark, f"{root}/{epoch_dir}")):
+            if attempt.startswith("attempt=") and path_exists(spark, f"{root}/{epoch_dir}/{attempt}/_SUCCESS"):
+                done[int(epoch_dir[6:])] = attempt[8:]
+                break
+    return done
+
+
+def _write_epoch(df: DataFrame, root: str, epoch: int) -> None:
+    """Write ``df`` for one micro-batch as ``epoch=<e>/attempt=<token>/run_id=<r>``;
+    nothing is written when a complete attempt of that epoch exists, and a failed
+    attempt is left aside, never reused."""
+    if epoch in _complete_attempts(df.sparkSession, root):
+        return
+    df.write.partitionBy("run_id").parquet(f"{root.rstrip('/')}/epoch={epoch}/attempt={uuid.uuid4().hex}")
 
 
-def _stage(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/staging/{name}"
+def _read_epochs(spark, root: str, schema: T.StructType, runs: DataFrame | None = None) -> DataFrame:
+    """Every complete epoch below ``root`` as one table (with ``epoch``), optionally only
+    the given runs; epoch, attempt and run_id are folder partitions, so Spark reads
+    only the folders that pass."""
+    done = _complete_attempts(spark, root)
+    full = T.StructType([f for f in schema.fields if f.name not in ("run_id", "epoch")]
+                        + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType()),
+                           T.StructField("run_id", T.LongType())])
+    if not done:
+        return spark.createDataFrame([], full).drop("attempt")
+    df = spark.read.schema(full).parquet(root)
+    df = df.where(F.concat_ws(":", F.col("epoch").cast("string"), F.col("attempt"))
+                  .isin([f"{e}:{a}" for e, a in done.items()])).drop("attempt")
+    if runs is not None:
+        df = df.join(F.broadcast(runs), "run_id", "left_semi")
+    return df
 
 
 def apply_capture_batch(batch: DataFrame, epoch_id: int, root: str, current: DataFrame,
                         crawl_runs: DataFrame, categories: DataFrame,
                         profile: SiteProfile = DEFAULT_PROFILE) -> None:
-    """Stage one micro-batch of captures and write the rebuilt table as snapshot epoch+1."""
+    """Stage one micro-batch of captures, re-derive the runs it touches and write the
+    table as snapshot epoch + 1."""
     spark = batch.sparkSession
     version = epoch_id + 1
-    table_root = f"{root.rstrip('/')}/table"
+    table_root = _path(root, "table")
     latest = listings_src.latest_version(spark, table_root)
     if latest is not None and latest >= version:
         return
     raw_cards, details = parse_captures(batch, profile)
     meta = batch.select("capture_id", "run_id", "url", "status", "fetched_at")
-    for name, df in (("meta", meta), ("cards", raw_cards), ("details", details)):
-        listings_src.write_snapshot(df, _stage(root, name), version)
-    meta_all = listings_src.read_all_versions(spark, _stage(root, "meta"), meta.schema)
-    cards_all = listings_src.read_all_versions(spark, _stage(root, "cards"), raw_cards.schema)
-    details_all = listings_src.read_all_versions(spark, _stage(root, "details"), details.schema)
-    frames = frames_from_parsed(meta_all, cards_all, details_all, crawl_runs, categories, profile)
-    listings_src.write_snapshot(ingest_table(current, frames, crawl_runs), table_root, version)
+    staged = {"meta": meta, "cards": raw_cards, "details": details}
+    for name, df in staged.items():
+        _write_epoch(df, _path(root, "staging", name), version)
+    # The runs of one micro-batch: a handful of ids, broadcast to prune the staged folders.
+    touched = meta.select("run_id").distinct()
+    touched_runs = F.broadcast(touched)
+    parts = {name: _read_epochs(spark, _path(root, "staging", name), df.schema, touched_runs).drop("epoch")
+             for name, df in staged.items()}
+    frames = frames_from_parsed(parts["meta"], parts["cards"], parts["details"], crawl_runs, categories, profile)
+    run_cards = stored_runs_batch(frames.enriched, crawl_runs)
+    _write_epoch(run_cards, _path(root, "run_cards"), version)
+    marks = touched.withColumn("rederived", F.lit(True))
+    _write_epoch(marks, _path(root, "run_versions"), version)
+    versions = _read_epochs(spark, _path(root, "run_versions"), marks.schema) \
+        .groupBy("run_id").agg(F.max("epoch").alias("epoch"))
+    cards = _read_epochs(spark, _path(root, "run_cards"), run_cards.schema).join(versions, ["run_id", "epoch"])
+    table = apply_runs(current, cards.drop("epoch"))
+    listings_src.write_snapshot(table, table_root, version)
 
 
 def start_capture_ingest(captures: DataFrame, root: str, checkpoint: str, current: DataFrame,
@@ -59,4 +118,4 @@ def start_capture_ingest(captures: DataFrame, root: str, checkpoint: str, curren
 
 def captured_table(spark, root: str) -> DataFrame:
     """The newest complete table written by the capture stream."""
-    return listings_src.read_snapshot(spark, f"{root.rstrip('/')}/table").select(*TABLE_COLUMNS)
+    return listings_src.read_snapshot(spark, _path(root, "table")).select(*TABLE_COLUMNS)

@@ -118,3 +118,35 @@ def test_ingest_matches_plain_python(spark, scale):
             assert summary[run][k] == v, (run, k)
         if "inserted" not in s:
             assert summary[run]["inserted"] == 0 and summary[run]["updated"] == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_capture_stream_with_late_pages_and_restart_equals_batch(spark, scale):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from rentscope.sources.tables import read_table, stream_table
+    from rentscope.streaming import captures as capture_stream
+
+    root = data_dir(scale)
+    if not os.path.isdir(root):
+        pytest.skip("no tables")
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land = os.path.join(landing, "captures.parquet")
+    captures = read_table(spark, root, "captures")
+    # Pages land in an order unrelated to their runs: detail pages before or after
+    # their category pages, retried fetches in later files.
+    groups = [captures.where(F.pmod(F.xxhash64("capture_id"), F.lit(5)) == g) for g in (3, 0, 4, 1, 2)]
+    current = jobs.read_listings(spark, root)
+    args = (current, read_table(spark, root, "crawl_runs"), read_table(spark, root, "categories"))
+    work = os.path.join(landing, "work")
+    for i, group in enumerate(groups):
+        group.write.mode("append").parquet(land)
+        if i in (1, 4):
+            q = capture_stream.start_capture_ingest(stream_table(spark, landing, "captures", 1), work,
+                                                    os.path.join(landing, "checkpoint"), *args)
+            q.awaitTermination()
+    got = capture_stream.captured_table(spark, work).select(*[c for c in jobs.TABLE_OUTPUT_COLUMNS])
+    want = jobs.ingest_captures(spark, root)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
