@@ -8,7 +8,7 @@ are mixed as stored: callers that want one currency filter on ``currency`` first
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.numbers import one_decimal_or_null, percent, whole_or_null
@@ -140,31 +140,58 @@ def district_report(listings: DataFrame, term: str | None = None) -> DataFrame:
                    pct_elevator=F.col("pct_elevator"), pct_internet=F.col("pct_internet"),
                    pct_dealer=F.col("pct_dealer"))]
     if term:
-        by_rooms = district_by_rooms(listings, term)
-        by_rooms = global_position(by_rooms, [F.asc("rooms")], "pos")
-        parts.append(shape(by_rooms, "rooms", label=F.col("rooms").cast("string"), pos=F.col("pos"),
-                           count=F.col("count"), avg_price=F.col("avg_price")))
-        for section, df in [("renovation", district_by_renovation(listings, term)),
-                            ("construction", district_by_construction(listings, term))]:
-            df = global_position(df, [F.desc("count"), F.asc("type")], "pos")
-            parts.append(shape(df, section, label=F.col("type"), count=F.col("count"),
-                               avg_price=F.col("avg_price"), pos=F.col("pos")))
-        ppsqm = district_price_per_sqm(listings, term)
-        parts.append(shape(ppsqm, "price_per_sqm", value=F.col("avg_ppsqm"),
-                           min_value=F.col("min_ppsqm"), max_value=F.col("max_ppsqm")))
-        amen = district_amenities(listings, term)
-        parts.append(shape(amen, "amenities", label=F.col("amenity"), value=F.col("pct")))
-        trends = district_price_trends(listings, term)
-        trend_rows = trends.select(F.expr(
-            "stack(3, 'total_drops', total_drops, 'total_increases', total_increases, "
-            "'listings_with_changes', listings_with_changes) as (label, n)"))
-        parts.append(shape(trend_rows, "price_trends", label=F.col("label"), count=F.col("n")))
+        parts.extend(_drill_down(listings, term, shape))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _drill_down(listings: DataFrame, term: str, shape) -> list[DataFrame]:
+    """The six drill-down sections from one scan and one aggregation.
+
+    Grouping sets give the room, renovation and construction breakdowns and the
+    whole-selection totals (price per square metre, amenity counts, price trends) in
+    a single pass; each section is then cut out by its grouping id. Positions inside a
+    section come from a window over the section's few aggregated rows.
+    """
+    rows = in_districts(listings, term)
+    ratio = F.when(F.col("price").isNotNull() & (F.col("floor_area") > 0), F.col("price") / F.col("floor_area"))
+    drops = F.size(F.filter("price_history", lambda e: e.contains("▼")))
+    ups = F.size(F.filter("price_history", lambda e: ~e.contains("▼") & e.contains("▲")))
+    keys = ["rooms", "renovation", "construction_type"]
+    agg = rows.groupingSets([["rooms"], ["renovation"], ["construction_type"], []], *keys).agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"), F.avg("price").alias("avg_p"),
+        F.avg(ratio).alias("r_avg"), F.min(ratio).alias("r_min"), F.max(ratio).alias("r_max"),
+        *[F.count_if(_true(flag)).alias(f"a_{name}") for name, flag in REPORT_AMENITIES],
+        F.coalesce(F.sum(drops), F.lit(0)).alias("drops"), F.coalesce(F.sum(ups), F.lit(0)).alias("ups"),
+        F.count_if(F.size("price_history") > 0).alias("changed"))
+    # Grouping ids: bit 2 rooms, bit 1 renovation, bit 0 construction_type (1 = rolled up).
+    by_rooms = agg.where((F.col("gid") == 3) & F.col("rooms").isNotNull())
+    by_renovation = agg.where((F.col("gid") == 5) & F.col("renovation").isNotNull())
+    by_construction = agg.where((F.col("gid") == 6) & F.col("construction_type").isNotNull())
+    # The totals row is absent when nothing matches; a one-row frame supplies the zeros.
+    one = rows.sparkSession.range(1).select(F.lit(7).alias("gid"))
+    totals = one.join(agg.where(F.col("gid") == 7), "gid", "left")
+    section = Window.partitionBy("gid")
+    out = [shape(by_rooms, "rooms", label=F.col("rooms").cast("string"), count=F.col("n"),
+                 avg_price=whole_or_null(F.col("avg_p")), pos=F.row_number().over(section.orderBy("rooms")))]
+    for name, df, col in (("renovation", by_renovation, "renovation"),
+                          ("construction", by_construction, "construction_type")):
+        out.append(shape(df, name, label=F.col(col), count=F.col("n"), avg_price=whole_or_null(F.col("avg_p")),
+                         pos=F.row_number().over(section.orderBy(F.desc("n"), F.asc(col)))))
+    out.append(shape(totals, "price_per_sqm", value=one_decimal_or_null(F.col("r_avg")),
+                     min_value=one_decimal_or_null(F.col("r_min")), max_value=one_decimal_or_null(F.col("r_max"))))
+    denom = F.when(F.coalesce(F.col("n"), F.lit(0)) > 0, F.col("n")).otherwise(F.lit(1))
+    stack = ", ".join(f"'{name}', coalesce(a_{name}, 0)" for name, _ in REPORT_AMENITIES)
+    amen = totals.select("n", F.expr(f"stack({len(REPORT_AMENITIES)}, {stack}) as (amenity, k)"))
+    out.append(shape(amen, "amenities", label=F.col("amenity"), value=percent(F.col("k"), denom)))
+    trend = totals.select(F.expr("stack(3, 'total_drops', coalesce(drops, 0), 'total_increases', "
+                                 "coalesce(ups, 0), 'listings_with_changes', coalesce(changed, 0)) as (label, k)"))
+    out.append(shape(trend, "price_trends", label=F.col("label"), count=F.col("k")))
+    return out
+
+
 def approx_price_quantiles(listings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th-percentile price per district (prices that occur).
 

@@ -102,3 +102,26 @@ def test_price_change_events_golden(spark):
                                      "as_of timestamp_ntz")
     got = sorted(tuple(r) for r in history.price_change_events(df).collect())
     assert got == [("", 4, t[3], 4, 5), ("a", 3, t[2], 150, None)]
+
+
+@pytest.mark.parametrize("term", ["old", "no district has this name", "north"])
+def test_district_report_sections_equal_single_reports(spark, term):
+    lst = jobs.read_listings(spark, data_dir("sf0.01"))
+    rows = reports.district_report(lst, term).collect()
+
+    def section(name):
+        return [r for r in rows if r["section"] == name]
+
+    rooms = {r["label"]: (r["count"], r["avg_price"]) for r in section("rooms")}
+    want = {str(r["rooms"]): (r["count"], r["avg_price"]) for r in reports.district_by_rooms(lst, term).collect()}
+    assert rooms == want
+    for name, fn in (("renovation", reports.district_by_renovation), ("construction", reports.district_by_construction)):
+        got = {r["label"]: (r["count"], r["avg_price"]) for r in section(name)}
+        assert got == {r["type"]: (r["count"], r["avg_price"]) for r in fn(lst, term).collect()}
+    amen = {r["label"]: r["value"] for r in section("amenities")}
+    assert amen == {r["amenity"]: float(r["pct"]) for r in reports.district_amenities(lst, term).collect()}
+    trend = {r["label"]: r["count"] for r in section("price_trends")}
+    assert trend == reports.district_price_trends(lst, term).first().asDict()
+    pp = section("price_per_sqm")[0]
+    want_pp = reports.district_price_per_sqm(lst, term).first()
+    assert (pp["value"], pp["min_value"], pp["max_value"]) == tuple(want_pp)
