@@ -93,6 +93,10 @@ def apply_capture_batch(batch: DataFrame, epoch_id: int, root: str, current: Dat
     parts = {name: _read_epochs(spark, _path(root, "staging", name), df.schema, touched_runs).drop("epoch")
              for name, df in staged.items()}
     frames = frames_from_parsed(parts["meta"], parts["cards"], parts["details"], crawl_runs, categories, profile)
+    # HTTP errors of this micro-batch and the rejected cards of the re-derived runs.
+    errors = meta.where(~F.coalesce(F.col("status") < 400, F.lit(False)))
+    _write_epoch(errors, _path(root, "http_errors"), version)
+    _write_epoch(frames.rejects, _path(root, "rejects"), version)
     run_cards = stored_runs_batch(frames.enriched, crawl_runs)
     _write_epoch(run_cards, _path(root, "run_cards"), version)
     marks = touched.withColumn("rederived", F.lit(True))
