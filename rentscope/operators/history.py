@@ -37,8 +37,9 @@ def repost_clusters(listings: DataFrame, max_rounds: int = 64) -> DataFrame:
     Connected components by minimum-label propagation on the listing/file graph:
     each round gives every file the smallest label of its listings and every listing
     the smallest label of its files (two aggregations, combined map-side, so a file
-    shared by very many listings is not a hot task). Rounds stop when no label
-    changes; labels are checkpointed each round to keep the plan short.
+    shared by very many listings is not a hot task), then lets every listing jump to
+    its label's own label, which halves long chains each round. Rounds stop when no
+    label changes; labels are checkpointed each round to keep the plan short.
     Returns id, cluster_id (smallest id in the cluster, byte order), cluster_size.
     """
     spark = listings.sparkSession
@@ -51,8 +52,11 @@ def repost_clusters(listings: DataFrame, max_rounds: int = 64) -> DataFrame:
     for _ in range(max_rounds):
         file_label = edges.join(labels, "id").groupBy("f").agg(F.min("label").alias("fl"))
         cand = edges.join(file_label, "f").groupBy("id").agg(F.min("fl").alias("cand"))
-        new = (labels.join(cand, "id", "left")
-               .select("id", F.least("label", F.coalesce("cand", "label")).alias("label"))
+        step = (labels.join(cand, "id", "left")
+                .select("id", F.least("label", F.coalesce("cand", "label")).alias("label")))
+        hop = step.select(F.col("id").alias("label"), F.col("label").alias("hop"))
+        new = (step.join(hop, "label", "left")
+               .select("id", F.least("label", F.coalesce("hop", "label")).alias("label"))
                .checkpoint())
         changed = new.join(labels.withColumnRenamed("label", "old"), "id") \
             .where(F.col("label") != F.col("old")).limit(1).count()
