@@ -398,6 +398,11 @@ def stats_by_rooms(spark: SparkSession, root: str) -> DataFrame:
     return search.stats_by_rooms(*_search_inputs(spark, root))
 
 
+def search_report(spark: SparkSession, root: str) -> DataFrame:
+    """Summary, per-district and per-room statistics of every request in one pass."""
+    return search.search_report(*_search_inputs(spark, root))
+
+
 def search_request_rejects(spark: SparkSession, root: str) -> DataFrame:
     return search.paging_rejects(read_table(spark, root, "search_requests"))
 

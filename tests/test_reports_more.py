@@ -9,6 +9,7 @@ import pytest
 
 from rentscope.operators import history, reports
 from rentscope.plans import jobs
+from rentscope.sources.tables import read_table
 
 from .conftest import data_dir
 
@@ -125,3 +126,24 @@ def test_district_report_sections_equal_single_reports(spark, term):
     pp = section("price_per_sqm")[0]
     want_pp = reports.district_price_per_sqm(lst, term).first()
     assert (pp["value"], pp["min_value"], pp["max_value"]) == tuple(want_pp)
+
+
+def test_search_report_equals_the_single_reports(spark):
+    from rentscope.operators import search
+
+    root = data_dir("sf0.01")
+    reqs = read_table(spark, root, "search_requests")
+    lst = jobs.read_listings(spark, root)
+    rows = search.search_report(reqs, lst).collect()
+    summary = {r["request_id"]: (r["count"], r["dealer_count"], r["with_price"], r["avg_price"], r["min_price"],
+                                 r["max_price"]) for r in rows if r["section"] == "summary"}
+    want = {r["request_id"]: (r["total_listings"], r["dealer_count"], r["with_price"], r["avg_price"],
+                              r["min_price"], r["max_price"]) for r in search.market_stats(reqs, lst).collect()}
+    assert summary == want
+    by_d = {(r["request_id"], r["key"]): (r["count"], r["avg_price"], r["avg_area"])
+            for r in rows if r["section"] == "district"}
+    assert by_d == {(r["request_id"], r["district"]): (r["count"], r["avg_price"], r["avg_area"])
+                    for r in search.stats_by_district(reqs, lst).collect()}
+    by_r = {(r["request_id"], r["key"]): (r["count"], r["avg_price"]) for r in rows if r["section"] == "rooms"}
+    assert by_r == {(r["request_id"], str(r["rooms"])): (r["count"], r["avg_price"])
+                    for r in search.stats_by_rooms(reqs, lst).collect()}
