@@ -89,6 +89,20 @@ def district_price_per_sqm(listings: DataFrame, term: str) -> DataFrame:
                 one_decimal_or_null(F.col("hi")).alias("max_ppsqm"))
 
 
+def price_per_sqm_by_district(listings: DataFrame) -> DataFrame:
+    """Per district (exact text): listings with a price and an area above 0, and the
+    mean, minimum and maximum of their price / floor_area (mean of ratios), each to
+    the nearest 0.1 and null when exactly 0. Currencies are mixed as stored."""
+    ok = listings.where(F.col("district").isNotNull() & F.col("price").isNotNull() & (F.col("floor_area") > 0))
+    ratio = F.col("price") / F.col("floor_area")
+    return ok.groupBy("district").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(ratio).alias("a"), F.min(ratio).alias("lo"),
+        F.max(ratio).alias("hi"),
+    ).select("district", "n", one_decimal_or_null(F.col("a")).alias("avg_ppsqm"),
+             one_decimal_or_null(F.col("lo")).alias("min_ppsqm"),
+             one_decimal_or_null(F.col("hi")).alias("max_ppsqm"))
+
+
 def district_amenities(listings: DataFrame, term: str) -> DataFrame:
     """Share of matching rows with each of ten amenities; ten rows, zeros when empty."""
     rows = in_districts(listings, term)

@@ -342,6 +342,10 @@ def district_price_per_sqm(spark: SparkSession, root: str, term: str = DEFAULT_D
     return reports.district_price_per_sqm(read_listings(spark, root), term)
 
 
+def price_per_sqm_by_district(spark: SparkSession, root: str) -> DataFrame:
+    return reports.price_per_sqm_by_district(read_listings(spark, root))
+
+
 def district_amenities(spark: SparkSession, root: str, term: str = DEFAULT_DISTRICT_TERM) -> DataFrame:
     return reports.district_amenities(read_listings(spark, root), term)
 
@@ -544,6 +548,14 @@ SELECT {_sql_round_tenth('avg(x)')} AS avg_ppsqm, {_sql_round_tenth('min(x)')} A
 FROM r
 """
 
+PRICE_PER_SQM_BY_DISTRICT_SQL = f"""
+SELECT district, count(*)::BIGINT AS n, {_sql_round_tenth('avg(price / floor_area)')} AS avg_ppsqm,
+       {_sql_round_tenth('min(price / floor_area)')} AS min_ppsqm,
+       {_sql_round_tenth('max(price / floor_area)')} AS max_ppsqm
+FROM listing_rows WHERE district IS NOT NULL AND price IS NOT NULL AND floor_area > 0
+GROUP BY district
+"""
+
 DISTRICT_AMENITIES_SQL = f"""
 WITH m AS (SELECT * FROM listing_rows WHERE {_IN_TERM}),
 n AS (SELECT greatest(count(*), 1) AS n FROM m)

@@ -20,6 +20,7 @@ CASES = {
     "district_by_construction": (jobs.district_by_construction, jobs.DISTRICT_BY_CONSTRUCTION_SQL),
     "district_price_per_sqm": (jobs.district_price_per_sqm, jobs.DISTRICT_PRICE_PER_SQM_SQL),
     "district_amenities": (jobs.district_amenities, jobs.DISTRICT_AMENITIES_SQL),
+    "price_per_sqm_by_district": (jobs.price_per_sqm_by_district, jobs.PRICE_PER_SQM_BY_DISTRICT_SQL),
     "district_price_trends": (jobs.district_price_trends, jobs.DISTRICT_PRICE_TRENDS_SQL),
     "newest_first": (jobs.newest_first, jobs.NEWEST_FIRST_SQL),
     "filter_area": (jobs.filter_area, jobs.FILTER_AREA_SQL),
