@@ -81,6 +81,19 @@ def enrich(cards: DataFrame, details: DataFrame, crawl_runs: DataFrame) -> DataF
     return joined.select(*cols, *extra, F.coalesce(F.col("_hit"), F.lit(False)).alias("enriched"))
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Append card batches (for example one per page) into one batch.
+
+    Every row is kept, duplicates included; the order cards arrived in is carried by
+    their (run_id, page_no, card_pos) columns, not by row order. Columns a batch lacks
+    read as null.
+    """
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def latest_per_id(batch: DataFrame) -> DataFrame:
     """Within each run, one row per id: the card with the greatest (page_no, card_pos).
 

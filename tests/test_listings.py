@@ -228,3 +228,10 @@ def test_write_listings_publishes_snapshots(spark):
     want = listings.apply_runs(current, batches).select(*TABLE_COLUMNS)
     got = read_listings_table(spark, work)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_union_batches_keeps_every_row(spark):
+    a = spark.createDataFrame([("x", 1, 0, 0), ("x", 1, 0, 0)], "id string, run_id bigint, page_no int, card_pos int")
+    b = spark.createDataFrame([("y", 1, 1, 0, "t")], "id string, run_id bigint, page_no int, card_pos int, title string")
+    out = listings.union_batches(a, b).collect()
+    assert len(out) == 3 and sum(1 for r in out if r["title"] is None) == 2
