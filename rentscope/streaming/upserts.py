@@ -13,9 +13,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rentscope.operators.listings import as_state, merge_runs, upsert_counts
+from rentscope.operators.listings import as_state, merge_runs
 from rentscope.operators.reports import district_overview
 from rentscope.schema import DATA_COLUMNS, TABLE_COLUMNS
 from rentscope.sources import listings as listings_src
@@ -35,8 +36,12 @@ def apply_micro_batch(batch: DataFrame, epoch_id: int, table_root: str,
                       overview_root: str | None = None) -> None:
     """Merge one micro-batch of landed listing rows into the table.
 
-    Writes snapshot ``epoch_id + 1`` of the state, the per-run insert and update
-    counts of this micro-batch and, when asked, a refreshed district overview.
+    Writes snapshot ``epoch_id + 1`` of the state, the insert and update counts of
+    every run landed so far and, when asked, a refreshed district overview.
+
+    Counts stay exact when runs land out of order: a run's inserts are the ids whose
+    first run it is (kept in the state), and its rows are summed over the micro-batches
+    that carried it, so a late earlier run moves inserts away from later runs.
     """
     spark = batch.sparkSession
     root = state_root(table_root)
@@ -46,15 +51,36 @@ def apply_micro_batch(batch: DataFrame, epoch_id: int, table_root: str,
         return
     state = listings_src.read_snapshot(spark, root)
     rows = batch.select(*DATA_COLUMNS, "run_id", "page_no", "card_pos", "as_of")
+    run_rows = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"), F.max("as_of").alias("as_of"))
+    listings_src.write_snapshot(run_rows, _counts_root(table_root, "rows"), version)
     merged = merge_runs(state, rows)
     path = listings_src.write_snapshot(merged, root, version)
-    counts = upsert_counts(state.select("id"), rows)
-    counts.write.parquet(f"{table_root.rstrip('/')}/counts/epoch={version:012d}.{uuid.uuid4().hex}")
+    landed = listings_src.read_all_versions(spark, _counts_root(table_root, "rows"), run_rows.schema) \
+        .groupBy("run_id").agg(F.sum("rows").alias("rows"), F.max("as_of").alias("as_of"))
+    firsts = (spark.read.parquet(path).where(~F.col("_in_rows") & F.col("_first_run").isNotNull())
+              .groupBy(F.col("_first_run").alias("run_id")).agg(F.count(F.lit(1)).alias("inserted")))
+    counts = landed.join(firsts, "run_id", "left").select(
+        "run_id", "as_of", F.col("rows").cast("bigint").alias("rows"),
+        F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
+        (F.col("rows") - F.coalesce("inserted", F.lit(0))).cast("bigint").alias("updated"))
+    listings_src.write_snapshot(counts, _counts_root(table_root, "runs"), version)
     if overview_root:
         overview = district_overview(spark.read.parquet(path))
         overview.write.parquet(f"{overview_root.rstrip('/')}/epoch={version:012d}.{uuid.uuid4().hex}")
 
 
+def _counts_root(table_root: str, name: str) -> str:
+    return f"{table_root.rstrip('/')}/counts/{name}"
+
+
+def run_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """Inserted and updated rows per landed run, as of the newest micro-batch."""
+    root = _counts_root(table_root, "runs")
+    return listings_src.read_snapshot(spark, root) if listings_src.latest_version(spark, root) is not None \
+        else spark.createDataFrame([], "run_id bigint, as_of timestamp_ntz, rows bigint, inserted bigint, "
+                                        "updated bigint")
+
+
 def current_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The newest complete table: 59 data columns plus created_at and updated_at."""
     return listings_src.read_snapshot(spark, state_root(table_root)).select(*TABLE_COLUMNS)

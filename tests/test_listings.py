@@ -134,6 +134,9 @@ def test_stream_with_late_runs_and_restart_equals_batch(spark, scale):
     got = upserts.current_table(spark, work)
     want = listings.apply_runs(current, batches).select(*TABLE_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    counts = upserts.run_counts(spark, work)
+    exact = listings.upsert_counts(read_table(spark, root, "listing_rows").select("id"), batches)
+    assert counts.exceptAll(exact).count() == 0 and exact.exceptAll(counts).count() == 0
 
 
 def test_replayed_micro_batch_changes_nothing(spark):
