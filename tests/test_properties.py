@@ -88,3 +88,34 @@ def test_global_position_numbers_rows_in_order(spark):
     got = sorted(ranked, key=lambda r: r["pos"])
     assert [r["pos"] for r in got] == list(range(1, 5001))
     assert [(r["k"], r["id"]) for r in got] == want
+
+
+def _sqlite_like_contains(text, term):
+    """LIKE '%term%' with % and _ as wildcards, backslash literal, A-Z folded only."""
+    import re
+
+    if text is None:
+        return False
+    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    pattern = "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in term.translate(fold))
+    return re.fullmatch(f"(?s).*{pattern}.*", text.translate(fold)) is not None
+
+
+like_chars = st.sampled_from(list("aAbBéÉ%_\\\n .x"))
+
+
+@FEW
+@given(st.lists(st.tuples(st.one_of(st.none(), st.text(like_chars, max_size=8)), st.text(like_chars, max_size=4)),
+                min_size=1, max_size=60))
+def test_like_rules_match_plain_python(spark, pairs):
+    from rentscope.functions.text import like_contains, matches_prepared, prepared_term, fold_ascii
+
+    df = spark.createDataFrame(pairs, "text string, term string")
+    got = df.select(like_contains(F.col("text"), F.col("term")).alias("a"),
+                    matches_prepared(fold_ascii(F.col("text")), prepared_term(F.col("term"))).alias("b")).collect()
+    want = [_sqlite_like_contains(t, q) for t, q in pairs]
+    assert [r["a"] for r in got] == want
+    assert [r["b"] for r in got] == want
+    for term in sorted({q for _, q in pairs})[:3]:
+        literal = [r[0] for r in df.select(like_contains(F.col("text"), term)).collect()]
+        assert literal == [_sqlite_like_contains(t, term) for t, _ in pairs]
