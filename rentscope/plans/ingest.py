@@ -55,7 +55,11 @@ def crawl_frames(captures: DataFrame, crawl_runs: DataFrame, categories: DataFra
         raw_cards = raw_cards.checkpoint()
         details = details.checkpoint()
     meta = captures.select("capture_id", "run_id", "url", "status", "fetched_at")
-    return frames_from_parsed(meta, raw_cards, details, crawl_runs, categories, profile)
+    frames = frames_from_parsed(meta, raw_cards, details, crawl_runs, categories, profile)
+    if persist:
+        # The table, the run summary and the checks all read the enriched cards.
+        frames.enriched = frames.enriched.checkpoint()
+    return frames
 
 
 def parse_captures(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> tuple[DataFrame, DataFrame]:
