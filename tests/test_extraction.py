@@ -15,6 +15,7 @@ from rentscope.sources.tables import read_table
 from . import page_rules
 from .conftest import data_dir
 
+# Pages made up for the test, with the markup quirks the extraction must handle.
 CARD_PAGE = """<html><body><div class="gl">
 <a href="/en/item/1000001?src=list"><img src="/blank.gif" data-original="//s.rentals.example/g/1/1.webp">
 <div class="p">20,000 ֏ <span>daily</span></div><div class="l">Sunny apartment</div>
