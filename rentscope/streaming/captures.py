@@ -5,10 +5,11 @@ results (capture metadata without HTML, raw cards, detail records) partitioned b
 run, keyed by the micro-batch id so a replay rewrites nothing. Only the runs touched
 by the micro-batch are then re-derived from their staged data: which capture counts
 for a page, where the run stops and which detail page enriches a card can all change
-when a late capture lands. Each re-derived run replaces that run's earlier cards, and
-the table is the stored listings with the latest cards of every finished run applied
-in run_id order, written as a new complete snapshot. Runs without ``finished_at``
-store nothing until it is set.
+when a late capture lands. Each re-derived run replaces that run's earlier cards;
+only the ids those runs carried before or carry now are recomputed (from the stored
+listings and every run's latest cards, in run_id order), the rest of the previous
+snapshot is kept, and the result is written as a new complete snapshot. Runs without
+``finished_at`` store nothing until it is set.
 """
 
 from __future__ import annotations
@@ -103,8 +104,23 @@ def apply_capture_batch(batch: DataFrame, epoch_id: int, root: str, current: Dat
     _write_epoch(marks, _path(root, "run_versions"), version)
     versions = _read_epochs(spark, _path(root, "run_versions"), marks.schema) \
         .groupBy("run_id").agg(F.max("epoch").alias("epoch"))
-    cards = _read_epochs(spark, _path(root, "run_cards"), run_cards.schema).join(versions, ["run_id", "epoch"])
-    table = apply_runs(current, cards.drop("epoch"))
+    cards_root = _path(root, "run_cards")
+    latest_cards = _read_epochs(spark, cards_root, run_cards.schema).join(versions, ["run_id", "epoch"])
+    if latest is None:
+        table = apply_runs(current, latest_cards.drop("epoch"))
+    else:
+        # Only ids carried by the touched runs, before or after this micro-batch, can
+        # change: they are recomputed from every run's latest cards and the rest of
+        # the previous snapshot is kept as it is.
+        touched_cards = _read_epochs(spark, cards_root, run_cards.schema, touched_runs)
+        earlier = touched_cards.where(F.col("epoch") < version)
+        before = earlier.join(earlier.groupBy("run_id").agg(F.max("epoch").alias("epoch")), ["run_id", "epoch"])
+        after = touched_cards.where(F.col("epoch") == version)
+        affected = before.select("id").union(after.select("id")).distinct()
+        redone = apply_runs(current.join(affected, "id", "left_semi"),
+                            latest_cards.join(affected, "id", "left_semi").drop("epoch"))
+        previous = listings_src.read_snapshot(spark, table_root, latest).select(*TABLE_COLUMNS)
+        table = previous.join(affected, "id", "left_anti").unionByName(redone)
     listings_src.write_snapshot(table, table_root, version)
 
 
