@@ -53,8 +53,12 @@ def apply_micro_batch(batch: DataFrame, epoch_id: int, table_root: str,
     rows = batch.select(*DATA_COLUMNS, "run_id", "page_no", "card_pos", "as_of")
     run_rows = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"), F.max("as_of").alias("as_of"))
     listings_src.write_snapshot(run_rows, _counts_root(table_root, "rows"), version)
-    merged = merge_runs(state, rows)
-    path = listings_src.write_snapshot(merged, root, version)
+    # Only ids in this micro-batch can change: merge those, copy the rest. When the
+    # micro-batch is small its ids are broadcast and the state is not shuffled.
+    ids = rows.select("id").distinct()
+    merged = merge_runs(state.join(ids, "id", "left_semi"), rows)
+    new_state = state.join(ids, "id", "left_anti").unionByName(merged)
+    path = listings_src.write_snapshot(new_state, root, version)
     landed = listings_src.read_all_versions(spark, _counts_root(table_root, "rows"), run_rows.schema) \
         .groupBy("run_id").agg(F.sum("rows").alias("rows"), F.max("as_of").alias("as_of"))
     firsts = (spark.read.parquet(path).where(~F.col("_in_rows") & F.col("_first_run").isNotNull())
