@@ -26,6 +26,21 @@ def price_change_events(batches: DataFrame) -> DataFrame:
                     F.col("price").cast("bigint").alias("new_price")))
 
 
+def listing_last_seen(stored_ids: DataFrame, batches: DataFrame) -> DataFrame:
+    """When each listing was first and last seen in landed runs, and in how many runs.
+
+    One row per id of the stored table or the batches; ids never seen in a run have
+    null times and 0 runs. Useful to find flats that left the site. Aggregations on
+    id combine map-side, so a listing seen on every page stays cheap.
+    """
+    seen = batches.groupBy("id").agg(F.min("as_of").alias("first_seen"), F.max("as_of").alias("last_seen"),
+                                     F.count_distinct("run_id").alias("runs_seen"))
+    stored = stored_ids.select("id").distinct().withColumn("stored", F.lit(True))
+    return (stored.join(seen, "id", "full_outer")
+            .select("id", F.coalesce("stored", F.lit(False)).alias("stored"), "first_seen", "last_seen",
+                    F.coalesce("runs_seen", F.lit(0)).cast("bigint").alias("runs_seen")))
+
+
 def photo_file_number(link):
     """Digits between the last '/' and the following '.' of a photo link ('' if none)."""
     return F.regexp_extract(link, r"/(\d+)\.[^/]*$", 1)

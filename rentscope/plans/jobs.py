@@ -312,6 +312,11 @@ def price_change_events(spark: SparkSession, root: str) -> DataFrame:
     return history.price_change_events(read_table(spark, root, "listing_batches"))
 
 
+def listing_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    return history.listing_last_seen(read_table(spark, root, "listing_rows"),
+                                     read_table(spark, root, "listing_batches"))
+
+
 def repost_clusters(spark: SparkSession, root: str) -> DataFrame:
     return history.repost_clusters(read_listings(spark, root))
 
@@ -619,6 +624,15 @@ SELECT runs.run_id, runs.as_of, runs.n_rows::BIGINT AS rows, coalesce(ins.n, 0):
 FROM runs LEFT JOIN ins ON ins.run_id = runs.run_id
 """
 
+LISTING_LAST_SEEN_SQL = """
+WITH seen AS (SELECT id, min(as_of) AS first_seen, max(as_of) AS last_seen, count(DISTINCT run_id) AS runs_seen
+              FROM listing_batches GROUP BY id),
+stored AS (SELECT DISTINCT id FROM listing_rows)
+SELECT coalesce(s.id, b.id) AS id, s.id IS NOT NULL AS stored, b.first_seen, b.last_seen,
+       coalesce(b.runs_seen, 0)::BIGINT AS runs_seen
+FROM stored s FULL OUTER JOIN seen b ON b.id = s.id
+"""
+
 PRICE_CHANGE_EVENTS_SQL = """
 WITH per AS (
   SELECT run_id, id, price, as_of FROM listing_batches

@@ -33,6 +33,7 @@ CASES = {
     "listing_rows_bad_json": (jobs.listing_rows_bad_json, jobs.LISTING_ROWS_BAD_JSON_SQL),
     "upsert_counts": (jobs.upsert_counts, jobs.UPSERT_COUNTS_SQL),
     "price_change_events": (jobs.price_change_events, jobs.PRICE_CHANGE_EVENTS_SQL),
+    "listing_last_seen": (jobs.listing_last_seen, jobs.LISTING_LAST_SEEN_SQL),
     "search_matches": (jobs.search_matches, jobs.SEARCH_MATCHES_SQL),
     "search_count": (jobs.search_count, jobs.SEARCH_COUNT_SQL),
     "search_listings": (jobs.search_listings, jobs.SEARCH_LISTINGS_SQL),
