@@ -68,3 +68,14 @@ def test_page_bodies_never_shuffled(spark, wide_tables, name):
         head = block.strip().split("\n")[0]
         if "Exchange" in head:
             assert "html" not in block, block
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from rentscope.__main__ import job_names, run
+
+    assert "district_overview" in job_names() and "incremental_upsert" in job_names()
+    out = str(tmp_path / "overview")
+    run(spark, "district_overview", data_dir("sf0.001"), out)
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(SystemExit):
+        run(spark, "no_such_job", data_dir("sf0.001"))
