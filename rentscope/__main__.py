@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit --py-files rentscope.zip -m rentscope <job> <tables_dir> [<output_dir>]
+    spark-submit --py-files rentscope.zip rentscope/__main__.py <job> <tables_dir> [<output_dir>]
+    python -m rentscope <job> <tables_dir> [<output_dir>]
 
 ``<job>`` is a function of :mod:`rentscope.plans.jobs` or :mod:`rentscope.streaming.jobs`
 (for example ``district_overview`` or ``incremental_upsert``). The result is written
