@@ -238,3 +238,16 @@ def test_union_batches_keeps_every_row(spark):
     b = spark.createDataFrame([("y", 1, 1, 0, "t")], "id string, run_id bigint, page_no int, card_pos int, title string")
     out = listings.union_batches(a, b).collect()
     assert len(out) == 3 and sum(1 for r in out if r["title"] is None) == 2
+
+
+def test_lookup_by_list_table_or_long_list(spark):
+    from rentscope.operators import filters
+
+    lst = listings_src.import_rows(read_table(spark, _root("sf0.01"), "listing_rows"))
+    ids = [r[0] for r in lst.select("id").limit(5).collect()]
+    short = {r["id"] for r in filters.lookup(lst, ids + ids[:2] + ["not there"]).collect()}
+    assert short == set(ids)
+    as_table = spark.createDataFrame([(i,) for i in ids + ["not there"]], "id string")
+    assert {r["id"] for r in filters.lookup(lst, as_table).collect()} == set(ids)
+    long_list = ids + [f"absent-{i}" for i in range(filters.INLINE_IDS + 1)]
+    assert {r["id"] for r in filters.lookup(lst, long_list).collect()} == set(ids)
