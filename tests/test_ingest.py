@@ -98,7 +98,7 @@ def walk_runs(root):
     return table, summary
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_ingest_matches_plain_python(spark, scale):
     root = data_dir(scale)
     if not os.path.isdir(root):

@@ -44,6 +44,9 @@ CASES = {
 }
 
 SCALES = ["sf0.01", "odd"]
+# Runs without a page cap, unfinished runs and runs without detail pages appear only
+# in the larger tables; the crawl checks also run there.
+CRAWL_CASES = ["category_pages", "capture_status_summary", "upsert_counts", "price_change_events"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -57,3 +60,12 @@ def test_job_matches_duckdb(spark, name, scale):
     want = duckdb_rows(root, sql)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("name", CRAWL_CASES)
+def test_crawl_jobs_match_duckdb_on_larger_tables(spark, name):
+    root = data_dir("sf0.1")
+    if not os.path.isdir(root):
+        pytest.skip(f"no tables at {root}")
+    job, sql = CASES[name]
+    assert rows_of(job(spark, root)) == duckdb_rows(root, sql)
