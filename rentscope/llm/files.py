@@ -39,7 +39,7 @@ def new_file(folder: str, suffix: str) -> Iterator[tuple[str, BinaryIO]]:
     path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}{suffix}"
     system, inner = _open(path)
     system.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-    with system.open_output_stream(inner) as out:
+    with system.open_output_stream(inner, compression=None) as out:
         yield path, out
 
 

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm.packing import pack, token_pieces
+from rentscope.llm.sharding import shuffle_into_shards
 from rentscope.llm.token_files import read_token_files, write_token_files
+from rentscope.llm.warc import read_archives, write_archives
 from rentscope.storage import job_dir
 
 #: Id that ends each document in token files and packed sequences.
 END_ID = 1
 #: Tokens of a training sequence.
 SEQUENCE = 4096
+#: Shards that documents are dealt into.
+SHARDS = 8
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,6 +33,12 @@ def _word_bpe() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and describe each page's record."""
+    archives = write_archives(_table(spark, tables_dir, "pages"), job_dir(spark, "warc"))
+    return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files, read them back and describe each document's ids."""
     docs = _table(spark, tables_dir, "documents")
@@ -40,3 +50,17 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place every document's tokens in as few training sequences as possible."""
     pieces = token_pieces(_table(spark, tables_dir, "documents"), _word_bpe(), END_ID, SEQUENCE)
     return pack(pieces, SEQUENCE)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shuffle all documents into shards with equal numbers of rows and describe each one's place."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return shuffle_into_shards(docs, SHARDS).select(
+        "doc_id",
+        (F.octet_length("text") + F.lit(1).cast("long")).alias("size"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
