@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm.packing import pack, token_pieces
+from rentscope.llm.quality_rules import judge_documents
 from rentscope.llm.sharding import shuffle_into_shards
 from rentscope.llm.token_files import read_token_files, write_token_files
 from rentscope.llm.warc import read_archives, write_archives
@@ -64,3 +65,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics and the quality verdict of every document."""
+    judged = judge_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
