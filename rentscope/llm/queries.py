@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from rentscope.llm.packing import pack, token_pieces
 from rentscope.llm.quality_rules import judge_documents
+from rentscope.llm.sentencepieces import encode_and_decode
 from rentscope.llm.sharding import shuffle_into_shards
+from rentscope.llm.simhash import compare_with_next
 from rentscope.llm.token_files import read_token_files, write_token_files
 from rentscope.llm.warc import read_archives, write_archives
 from rentscope.storage import job_dir
@@ -71,3 +73,20 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and the quality verdict of every document."""
     judged = judge_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprints of all documents, with how near each is to an edited and to the next text."""
+    return compare_with_next(_table(spark, tables_dir, "documents"))
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents as sentence pieces, decode them again and describe both results."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = encode_and_decode(_table(spark, tables_dir, "documents"), model)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -8,7 +8,9 @@ texts' ids together from them; the ids are those the library gives for the whole
 from __future__ import annotations
 
 import json
+import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -54,8 +56,44 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, plain: np.ndarray) -> np.ndar
     return np.flatnonzero(edge)
 
 
-class WordTokenizer:
+class WordMemory:
+    """Puts texts' ids together from those of their distinct words, and remembers the words."""
+
+    def __init__(self) -> None:
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Each word with its ids as bytes of 32-bit integers."""
+        raise NotImplementedError
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            new = [i for i, found in enumerate(ids) if found is None]
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known.clear()
+            self.known.update(learned := dict(self.learn([words[i] for i in new])))
+            for i in new:
+                ids[i] = learned[words[i]]
+        return ids
+
+    def assemble(self, data: np.ndarray, edges: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of texts cut at `edges`, and where each text's begin (with the total at the end)."""
+        pieces = pa.LargeBinaryArray.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+        coded = pieces.dictionary_encode()
+        ids = self._word_ids(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat, begins = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
+        word = coded.indices.to_numpy()
+        word, at = word[sizes[word] > 0], np.concatenate(([0], np.cumsum(sizes[word])))
+        length = sizes[word]
+        out = flat[np.repeat(begins[word] - np.cumsum(length) + length, length) + np.arange(at[-1])]
+        return out, at[np.searchsorted(edges, offsets)]
+
+
+class WordTokenizer(WordMemory):
     def __init__(self, path: str):
+        super().__init__()
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
         mark = model.get("end_of_word_suffix")
@@ -64,31 +102,18 @@ class WordTokenizer:
         self.library = Tokenizer.from_file(path)
         self.ends = np.zeros(self.library.get_vocab_size(), bool)
         self.ends[[i for word, i in model["vocab"].items() if word.endswith(mark)]] = True
-        self.known: dict[str, bytes] = {}
 
     def _library_ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known.clear()
+    def learn(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
         single = [word for word in words if _SINGLE.fullmatch(word)]
         groups = [single[i : i + 500] for i in range(0, len(single), 500)]
         for group, ids in zip(groups, self._library_ids([" ".join(g) for g in groups]), strict=True):
             data, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            self.known.update((w, data[i:j]) for w, i, j in zip(group, [0, *ends], ends, strict=False))
+            yield from zip(group, (data[i:j] for i, j in zip([0, *ends[:-1]], ends, strict=True)), strict=True)
         rest = [word for word in words if not _SINGLE.fullmatch(word)]
-        self.known.update((w, ids.tobytes()) for w, ids in zip(rest, self._library_ids(rest), strict=True))
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as bytes of 32-bit integers."""
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            new = [i for i, found in enumerate(ids) if found is None]
-            self._learn([words[i] for i in new])
-            for i in new:
-                ids[i] = self.known[words[i]]
-        return ids
+        yield from zip(rest, (ids.tobytes() for ids in self._library_ids(rest)), strict=True)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's begin (with the total at the end)."""
@@ -98,20 +123,13 @@ class WordTokenizer:
         data, offsets = text_bytes(pc.if_else(other, texts, pc.utf8_lower(texts)))
         data = np.concatenate((data, np.full(4, 32, np.uint8)))
         edges = _pieces(data, np.append(offsets, len(data)), np.append(~other.to_numpy(zero_copy_only=False), True))
-        pieces = pa.LargeBinaryArray.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
-        coded = pieces.dictionary_encode()
-        ids = self._word_ids(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat, begins = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
-        word = coded.indices.to_numpy()
-        word, at = word[sizes[word] > 0], np.concatenate(([0], np.cumsum(sizes[word])))
-        length = sizes[word]
-        out = flat[np.repeat(begins[word] - np.cumsum(length) + length, length) + np.arange(at[-1])]
-        return out, at[np.searchsorted(edges, offsets)]
+        return self.assemble(data, edges, offsets)
 
 
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
+    """The worker's own encoder, on the one core that Spark gives each task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
 
