@@ -17,6 +17,7 @@ from rentscope.llm.sentencepieces import encode_and_decode
 from rentscope.llm.sharding import shuffle_into_shards
 from rentscope.llm.simhash import compare_with_next
 from rentscope.llm.token_files import read_token_files, write_token_files
+from rentscope.llm.toxicity import score_documents
 from rentscope.llm.warc import read_archives, write_archives
 from rentscope.storage import job_dir
 
@@ -90,3 +91,8 @@ def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, with the labelled documents that it rests on."""
+    return score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

@@ -83,18 +83,25 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         yield batch.slice(begin)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the index of its text. Words never cross texts."""
-    solid = ~BLANK[data]
-    edge = np.zeros(len(data) + 1, bool)
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes marked `inside`, and the index of its text.
+
+    Runs never cross texts.
+    """
+    edge = np.zeros(len(inside) + 1, bool)
     edge[offsets] = True
-    before = np.concatenate(([False], solid[:-1])) if len(data) else solid
-    after = np.concatenate((solid[1:], [False])) if len(data) else solid
-    starts = np.flatnonzero(solid & (~before | edge[:-1]))
-    ends = np.flatnonzero(solid & (~after | edge[1:])) + 1
+    before, after = np.zeros_like(inside), np.zeros_like(inside)
+    before[1:], after[:-1] = inside[:-1], inside[1:]
+    starts = np.flatnonzero(inside & (~before | edge[:-1]))
+    ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text of every run without white space."""
+    return runs(~BLANK[data], offsets)
+
+
 def shingles(word_hashes: np.ndarray, texts: np.ndarray, n_texts: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of `size` words and the index of their text, in text order.
 
