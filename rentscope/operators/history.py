@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentscope.operators.components import connected_components
 from rentscope.operators.listings import latest_per_id
-from rentscope.storage import shared_dir
 
 
 def price_change_events(batches: DataFrame) -> DataFrame:
@@ -46,38 +46,20 @@ def photo_file_number(link):
     return F.regexp_extract(link, r"/(\d+)\.[^/]*$", 1)
 
 
-def repost_clusters(listings: DataFrame, max_rounds: int = 64) -> DataFrame:
+def repost_clusters(listings: DataFrame) -> DataFrame:
     """Listings linked through shared photo file numbers, grouped transitively.
 
-    Connected components by minimum-label propagation on the listing/file graph:
-    each round gives every file the smallest label of its listings and every listing
-    the smallest label of its files (two aggregations, combined map-side, so a file
-    shared by very many listings is not a hot task), then lets every listing jump to
-    its label's own label, which halves long chains each round. Rounds stop when no
-    label changes; labels are checkpointed each round to keep the plan short.
+    Connected components of the graph that links each listing to its photo files, so a file
+    shared by very many listings adds one edge for each of them and no pairs.
     Returns id, cluster_id (smallest id in the cluster, byte order), cluster_size.
     """
-    spark = listings.sparkSession
-    shared_dir(spark)
     ids = listings.select("id").distinct()
-    edges = (listings.select("id", F.explode("photos").alias("link"))
+    files = (listings.select("id", F.explode("photos").alias("link"))
              .select("id", photo_file_number(F.col("link")).alias("f"))
-             .where(F.col("f") != "").distinct().checkpoint())
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        file_label = edges.join(labels, "id").groupBy("f").agg(F.min("label").alias("fl"))
-        cand = edges.join(file_label, "f").groupBy("id").agg(F.min("fl").alias("cand"))
-        step = (labels.join(cand, "id", "left")
-                .select("id", F.least("label", F.coalesce("cand", "label")).alias("label")))
-        hop = step.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        new = (step.join(hop, "label", "left")
-               .select("id", F.least("label", F.coalesce("hop", "label")).alias("label"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    full = ids.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("cluster_id"))
+             .where(F.col("f") != "").distinct())
+    # File nodes start with the last code point, so that they sort after every listing id.
+    edges = files.select(F.col("id").alias("left"), F.concat(F.lit(chr(0x10FFFF)), "f").alias("right"))
+    found = connected_components(edges).withColumnRenamed("node", "id")
+    full = ids.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("cluster_id"))
     sizes = full.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     return full.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
