@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.llm.jaccard_join import similar_documents
 from rentscope.llm.packing import pack, token_pieces
 from rentscope.llm.quality_rules import judge_documents
 from rentscope.llm.sentencepieces import encode_and_decode
@@ -37,6 +38,11 @@ def _word_bpe() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near-duplicate documents and number of links of every document."""
+    return similar_documents(_table(spark, tables_dir, "documents"))
+
+
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and describe each page's record."""
     archives = write_archives(_table(spark, tables_dir, "pages"), job_dir(spark, "warc"))
