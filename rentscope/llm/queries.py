@@ -17,6 +17,7 @@ from rentscope.llm.quality_rules import judge_documents
 from rentscope.llm.sentencepieces import encode_and_decode
 from rentscope.llm.sharding import shuffle_into_shards
 from rentscope.llm.simhash import compare_with_next
+from rentscope.llm.suffix_dedup import remove_repeats
 from rentscope.llm.token_files import read_token_files, write_token_files
 from rentscope.llm.toxicity import score_documents
 from rentscope.llm.warc import read_archives, write_archives
@@ -102,3 +103,9 @@ def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, with the labelled documents that it rests on."""
     return score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages that stand earlier in the corpus and describe what is left of each document."""
+    cut = remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
