@@ -23,7 +23,9 @@ from rentscope.llm.spans import hash_all, hash_spans, prefix_sums, slices, text_
 LENGTH = 100
 PIECE = 20
 #: Bytes of text that one group of documents has, about; a group is held in memory.
-PART_BYTES = 1 << 24
+PART_BYTES = 1 << 23
+#: Groups of stretches for each group of documents. A window takes about 100 bytes while it is sorted.
+BUCKETS = 4
 #: Windows whose key stands in more places than this are dealt one by one, by their own hash.
 CROWDED = 5_000
 #: Suffixes are told apart by whole words of eight bytes up to this depth, then by tries.
@@ -283,7 +285,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     everywhere = F.sum("places").over(Window.partitionBy("key"))
     repeated = anchors.withColumn("places", everywhere).where("places > 1")
     stretches = rows.groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(_stretches, from_arrow_schema(STRETCHES))
-    dealt = stretches.withColumn("bucket", F.pmod("key", F.lit(parts)))
+    dealt = stretches.withColumn("bucket", F.pmod("key", F.lit(parts * BUCKETS)))
     removed = dealt.groupBy("bucket").applyInArrow(_repeats, REMOVED)
     cut = rows.groupBy("part").cogroup(removed.groupBy("part")).applyInArrow(lambda texts, gone: _cut(texts, gone, layout), from_arrow_schema(layout))
     return cut.select(*(F.col(n).alias(name) for n, name in zip(columns, names, strict=True)), *FOUND)
