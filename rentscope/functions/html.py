@@ -77,6 +77,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        self.text_ended = False
 
     def handle_starttag(self, tag, attrs):
         first = {}
@@ -106,10 +107,14 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         children = self.stack[-1].children
-        if children and isinstance(children[-1], str):
+        if children and isinstance(children[-1], str) and not self.text_ended:
             children[-1] += data
         else:
             children.append(data)
+        self.text_ended = False
+
+    def handle_comment(self, data):
+        self.text_ended = True
 
 
 def parse_tree(html: str | None) -> Element:

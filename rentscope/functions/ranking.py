@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentscope.storage import shared_dir
+
 _LOW_BITS = 33
 
 
@@ -22,12 +24,14 @@ def global_position(df: DataFrame, order: list[Column], name: str = "pos",
     the caller so that the order is total)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order)
-    tagged = ranged.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
+    shared_dir(spark)
+    # Range bounds are sampled anew whenever the plan runs, so rows are placed once, kept, and
+    # both numbered and counted from there.
+    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
     split = tagged.select("*", F.shiftright("_mid", _LOW_BITS).alias("_part"),
                           (F.col("_mid").bitwiseAND((1 << _LOW_BITS) - 1)).alias("_local"))
-    sizes = ranged.groupBy(F.spark_partition_id().cast("bigint").alias("_part")) \
-        .agg(F.count(F.lit(1)).alias("_n"))
+    sizes = split.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
     return (split.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_off") + F.col("_local") + 1)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentscope.functions.json import parse_strict_json
 from rentscope.functions import html as html_fn
 from rentscope.functions.text import strip_unicode
 from rentscope.marketplace import ATTRIBUTE_FIELDS, DEFAULT_PROFILE, SiteProfile
@@ -191,7 +192,7 @@ def seller_fields(blocks: Column) -> list[Column]:
     Invalid JSON and non-objects are skipped; the last non-empty name and the last
     numeric rating (a number or a numeric string) win independently.
     """
-    parsed = F.transform(blocks, lambda b: F.try_parse_json(b))
+    parsed = F.transform(blocks, parse_strict_json)
     rating_blocks = F.filter(parsed, lambda v: F.coalesce(
         F.schema_of_variant(v).startswith("OBJECT")
         & (F.schema_of_variant(F.try_variant_get(v, "$['@type']", "variant")) == "STRING")

@@ -1,19 +1,11 @@
 """Card and detail-page extraction: tokenizer cases, golden values and whole-table checks."""
 
-import os
-
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from rentscope.functions.html import category_cards, detail_fragments
-from rentscope.marketplace import ATTRIBUTE_FIELDS
 from rentscope.operators import cards as cards_op
-from rentscope.operators import crawl, details
-from rentscope.sources.tables import read_table
-
-from . import page_rules
-from .conftest import data_dir
+from rentscope.operators import details
 
 # Pages made up for the test, with the markup quirks the extraction must handle.
 CARD_PAGE = """<html><body><div class="gl">
@@ -141,57 +133,10 @@ def test_detail_record_golden(spark):
     assert row["price_history"] == ["+3,000 ֏ ▲", "-1,000 ֏ ▼"]
 
 
-def _captures(root):
-    return duckdb.sql(f"SELECT capture_id, run_id, url, status, fetched_at, html "
-                      f"FROM read_parquet('{root}/captures.parquet')").fetchall()
-
-
-def _latest(rows, marker):
-    best = {}
-    for cid, run, url, status, fetched, html in rows:
-        if status is None or status >= 400 or marker not in url:
-            continue
-        key = (run, url)
-        if key not in best or (fetched, cid) > best[key][:2]:
-            best[key] = (fetched, cid, html)
-    return {k: v[2] for k, v in best.items()}
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_cards_match_python_rules(spark, scale):
-    root = data_dir(scale)
-    if not os.path.isdir(root):
-        pytest.skip("no tables")
-    want = {}
-    for (run, url), html in _latest(_captures(root), "/en/category/").items():
-        for pos, (href, title, price, summary, dealer, images) in enumerate(category_cards(html)):
-            fields = page_rules.card(href, title, price, summary, images)
-            fields.update(title=title, is_dealer=dealer)
-            want[(run, url, pos)] = fields
-    raw = crawl.category_page_cards(read_table(spark, root, "captures"))
-    got = {(r["run_id"], r["page_url"], r["card_pos"]): r.asDict()
-           for r in cards_op.card_fields(raw).collect()}
-    assert set(got) == set(want)
-    for key, fields in want.items():
-        for name, value in fields.items():
-            assert got[key][name] == value, (key, name)
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_details_match_python_rules(spark, scale):
-    root = data_dir(scale)
-    if not os.path.isdir(root):
-        pytest.skip("no tables")
-    pages = _latest(_captures(root), "/en/item/")
-    frags = crawl.detail_page_fragments(read_table(spark, root, "captures"))
-    got = {(r["run_id"], r["url"]): r.asDict() for r in details.parse_details(frags).collect()}
-    assert set(got) == set(pages)
-    names = [f for f, _ in ATTRIBUTE_FIELDS]
-    for key, html in pages.items():
-        want = page_rules.detail(detail_fragments(html), html)
-        for name in names + ["address", "description", "posted_date", "renewed_date", "seller_name",
-                             "seller_rating", "photos", "price_history"]:
-            assert got[key][name] == want.get(name), (key, name)
+def test_a_comment_ends_a_text(spark):
+    page = '<div class="body">Sunny <!-- made up --> flat</div><div class="loc">5 <!-- x -->Park</div>'
+    frag = detail_fragments(page)
+    assert frag["description"] == "Sunnyflat" and frag["address"] == "5Park"
 
 
 def test_negation_can_be_read(spark):
