@@ -9,7 +9,8 @@ when a late capture lands. Each re-derived run replaces that run's earlier cards
 only the ids those runs carried before or carry now are recomputed (from the stored
 listings and every run's latest cards, in run_id order), the rest of the previous
 snapshot is kept, and the result is written as a new complete snapshot. Runs without
-``finished_at`` store nothing until it is set.
+``finished_at`` store nothing until it is set; then the next micro-batch, or
+:func:`store_finished_runs`, derives them again.
 """
 
 from __future__ import annotations
@@ -24,9 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 from rentscope.marketplace import DEFAULT_PROFILE, SiteProfile
 from rentscope.operators.listings import apply_runs
 from rentscope.plans.ingest import frames_from_parsed, parse_captures, stored_runs_batch
-from rentscope.schema import TABLE_COLUMNS
+from rentscope.schema import CAPTURES_SCHEMA, TABLE_COLUMNS
 from rentscope.sources import listings as listings_src
-from rentscope.storage import list_children, path_exists
+from rentscope.storage import list_children, path_exists, shared_dir
+
+#: Snapshot numbers between two micro-batches, for runs stored without new captures.
+VERSIONS_PER_EPOCH = 1000
+MARKS = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("finished", T.BooleanType())])
+
 
 def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
@@ -76,9 +82,31 @@ def apply_capture_batch(batch: DataFrame, epoch_id: int, root: str, current: Dat
                         crawl_runs: DataFrame, categories: DataFrame,
                         profile: SiteProfile = DEFAULT_PROFILE) -> None:
     """Stage one micro-batch of captures, re-derive the runs it touches and write the
-    table as snapshot epoch + 1."""
+    table as a new snapshot."""
+    _apply(batch, (epoch_id + 1) * VERSIONS_PER_EPOCH, root, current, crawl_runs, categories, profile)
+
+
+def store_finished_runs(root: str, current: DataFrame, crawl_runs: DataFrame, categories: DataFrame,
+                        profile: SiteProfile = DEFAULT_PROFILE) -> None:
+    """Store runs that have finished since their last capture landed, as a snapshot of its own."""
+    spark = current.sparkSession
+    latest = listings_src.latest_version(spark, _path(root, "table"))
+    if latest is not None and not _finished_since(spark, root, crawl_runs).isEmpty():
+        nothing = spark.createDataFrame([], CAPTURES_SCHEMA)
+        _apply(nothing, latest + 1, root, current, crawl_runs, categories, profile)
+
+
+def _finished_since(spark, root: str, crawl_runs: DataFrame) -> DataFrame:
+    """Runs that had not finished when they were last derived, but have by now."""
+    marks = _read_epochs(spark, _path(root, "run_versions"), MARKS)
+    last = marks.groupBy("run_id").agg(F.max_by("finished", "epoch").alias("finished"))
+    return last.where("not finished").join(crawl_runs.where("finished_at is not null"), "run_id", "left_semi").select("run_id")
+
+
+def _apply(batch: DataFrame, version: int, root: str, current: DataFrame, crawl_runs: DataFrame,
+           categories: DataFrame, profile: SiteProfile) -> None:
     spark = batch.sparkSession
-    version = epoch_id + 1
+    shared_dir(spark)
     table_root = _path(root, "table")
     latest = listings_src.latest_version(spark, table_root)
     if latest is not None and latest >= version:
@@ -89,7 +117,7 @@ def apply_capture_batch(batch: DataFrame, epoch_id: int, root: str, current: Dat
     for name, df in staged.items():
         _write_epoch(df, _path(root, "staging", name), version)
     # The runs of one micro-batch: a handful of ids, broadcast to prune the staged folders.
-    touched = meta.select("run_id").distinct()
+    touched = meta.select("run_id").union(_finished_since(spark, root, crawl_runs)).distinct().checkpoint()
     touched_runs = F.broadcast(touched)
     parts = {name: _read_epochs(spark, _path(root, "staging", name), df.schema, touched_runs).drop("epoch")
              for name, df in staged.items()}
@@ -100,9 +128,10 @@ def apply_capture_batch(batch: DataFrame, epoch_id: int, root: str, current: Dat
     _write_epoch(frames.rejects, _path(root, "rejects"), version)
     run_cards = stored_runs_batch(frames.enriched, crawl_runs)
     _write_epoch(run_cards, _path(root, "run_cards"), version)
-    marks = touched.withColumn("rederived", F.lit(True))
+    finished = crawl_runs.where("finished_at is not null").select("run_id", F.lit(True).alias("finished"))
+    marks = touched.join(finished, "run_id", "left").select("run_id", F.coalesce("finished", F.lit(False)).alias("finished"))
     _write_epoch(marks, _path(root, "run_versions"), version)
-    versions = _read_epochs(spark, _path(root, "run_versions"), marks.schema) \
+    versions = _read_epochs(spark, _path(root, "run_versions"), MARKS) \
         .groupBy("run_id").agg(F.max("epoch").alias("epoch"))
     cards_root = _path(root, "run_cards")
     latest_cards = _read_epochs(spark, cards_root, run_cards.schema).join(versions, ["run_id", "epoch"])

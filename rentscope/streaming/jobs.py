@@ -17,7 +17,7 @@ def _run_batches_stream(spark: SparkSession, root: str, name: str, overview: boo
     out = job_dir(spark, name)
     upserts.bootstrap(read_listings(spark, root), out)
     query = upserts.start_incremental_upsert(
-        stream_table(spark, root, "listing_batches", max_files_per_trigger=1), out,
+        stream_table(spark, root, "listing_batches"), out,
         f"{out}/checkpoint", overview_root=f"{out}/overview" if overview else None)
     query.awaitTermination()
     return out
@@ -39,8 +39,10 @@ def streaming_ingest_captures(spark: SparkSession, root: str) -> DataFrame:
     """Ingest landed captures as a stream; returns the final table."""
     out = job_dir(spark, "capture_stream")
     query = capture_stream.start_capture_ingest(
-        stream_table(spark, root, "captures", max_files_per_trigger=1), out, f"{out}/checkpoint",
+        stream_table(spark, root, "captures"), out, f"{out}/checkpoint",
         read_listings(spark, root), read_table(spark, root, "crawl_runs"),
         read_table(spark, root, "categories"))
     query.awaitTermination()
+    capture_stream.store_finished_runs(out, read_listings(spark, root), read_table(spark, root, "crawl_runs"),
+                                       read_table(spark, root, "categories"))
     return capture_stream.captured_table(spark, out).select(*TABLE_OUTPUT_COLUMNS)

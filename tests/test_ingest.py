@@ -7,10 +7,10 @@ import re
 import duckdb
 import pytest
 
-from rentscope.functions.html import category_cards, detail_fragments
+from rentscope.operators import cards, crawl, details
 from rentscope.plans import jobs
+from rentscope.sources.tables import read_table
 
-from . import page_rules
 from .conftest import data_dir
 
 BASE = "https://rentals.example"
@@ -24,8 +24,18 @@ def _fetch(root, sql):
     return duckdb.sql(sql.replace("{root}", root)).fetchall()
 
 
-def walk_runs(root):
-    """Every step of the ingest in plain Python: returns (table by id, summary by run)."""
+def extracted(spark, root):
+    """Cards by run and page and details by run and page, as the extraction finds them."""
+    captures = read_table(spark, root, "captures")
+    by_page = {}
+    for row in cards.card_fields(crawl.category_page_cards(captures)).collect():
+        by_page.setdefault((row["run_id"], row["page_url"]), []).append(row.asDict())
+    found = details.parse_details(crawl.detail_page_fragments(captures)).collect()
+    return by_page, {(row["run_id"], row["url"]): row.asDict() for row in found}
+
+
+def walk_runs(root, cards_by_page, details_by_page):
+    """Every step from extracted pages to the table in plain Python: (table by id, summary by run)."""
     caps = _fetch(root, "SELECT capture_id, run_id, url, status, fetched_at, html FROM '{root}/captures.parquet'")
     runs = _fetch(root, "SELECT run_id, category, finished_at, max_pages, fetch_details FROM '{root}/crawl_runs.parquet'")
     cats = {c: (p, d) for c, p, d in _fetch(root, "SELECT category, path, district_codes FROM '{root}/categories.parquet'")}
@@ -43,34 +53,33 @@ def walk_runs(root):
         else:
             last = max_pages - 1
         path, codes = cats.get(category, (None, None))
-        cards, pages_kept = [], 0
+        run_cards, pages_kept = [], 0
         for page in range(0, last + 1):
             url = None if path is None else f"{BASE}{path}?n={codes}" + (f"&pn={page}" if page > 0 else "")
             got = latest.get((run, url))
-            found = category_cards(got[2]) if got else []
+            found = sorted(cards_by_page.get((run, url), []), key=lambda r: r["card_pos"]) if got else []
             if not found:
                 break
             pages_kept += 1
-            for pos, (href, title, price, summ, dealer, images) in enumerate(found):
-                rec = page_rules.card(href, title, price, summ, images)
-                rec.update(title=title or "", is_dealer=dealer, page_no=page, card_pos=pos,
-                           photos=[], price_history=[])
+            for card in found:
+                rec = {**card, "title": card["title"] or "", "page_no": page, "photos": [], "price_history": []}
                 if rec["id"] is not None and rec["url"] is not None:
-                    cards.append(rec)
+                    run_cards.append(rec)
         enriched = 0
-        for rec in cards:
+        for rec in run_cards:
             det = latest.get((run, rec["url"])) if fetch_details else None
             if det is not None and "/en/item/" in rec["url"]:
                 enriched += 1
-                parsed = page_rules.detail(detail_fragments(det[2]), det[2])
-                for k, v in parsed.items():
+                for k, v in details_by_page[(run, rec["url"])].items():
+                    if k in ("run_id", "url"):
+                        continue
                     if k in ("photos", "price_history"):
                         rec[k] = v
                     elif v is not None:
                         rec[k] = v
-        summary[run] = {"pages_kept": pages_kept, "cards": len(cards), "enriched": enriched}
+        summary[run] = {"pages_kept": pages_kept, "cards": len(run_cards), "enriched": enriched}
         if finished is not None:
-            stored.append((run, finished, cards))
+            stored.append((run, finished, run_cards))
     table = {}
     for id_, created, updated in _fetch(root, "SELECT id, created_at, updated_at FROM '{root}/listing_rows.parquet'"):
         def when(t):
@@ -80,9 +89,9 @@ def walk_runs(root):
             except ValueError:
                 return None
         table[id_] = {"created_at": when(created), "updated_at": when(updated), "_stored": True}
-    for run, finished, cards in stored:
+    for run, finished, run_cards in stored:
         last = {}
-        for rec in sorted(cards, key=lambda r: (r["page_no"], r["card_pos"])):
+        for rec in sorted(run_cards, key=lambda r: (r["page_no"], r["card_pos"])):
             last[rec["id"]] = rec
         inserted = 0
         for id_, rec in last.items():
@@ -94,7 +103,7 @@ def walk_runs(root):
             row["updated_at"] = finished
             table[id_] = row
         summary[run]["inserted"] = inserted
-        summary[run]["updated"] = len(cards) - inserted
+        summary[run]["updated"] = len(run_cards) - inserted
     return table, summary
 
 
@@ -103,7 +112,7 @@ def test_ingest_matches_plain_python(spark, scale):
     root = data_dir(scale)
     if not os.path.isdir(root):
         pytest.skip("no tables")
-    want, want_summary = walk_runs(root)
+    want, want_summary = walk_runs(root, *extracted(spark, root))
     got = {r["id"]: r.asDict() for r in jobs.ingest_captures(spark, root).collect()}
     assert set(got) == set(want)
     for id_, w in want.items():
@@ -126,7 +135,7 @@ def test_capture_stream_with_late_pages_and_restart_equals_batch(spark, scale):
 
     from pyspark.sql import functions as F
 
-    from rentscope.sources.tables import read_table, stream_table
+    from rentscope.sources.tables import stream_table
     from rentscope.streaming import captures as capture_stream
 
     root = data_dir(scale)
@@ -150,3 +159,25 @@ def test_capture_stream_with_late_pages_and_restart_equals_batch(spark, scale):
     got = capture_stream.captured_table(spark, work).select(*[c for c in jobs.TABLE_OUTPUT_COLUMNS])
     want = jobs.ingest_captures(spark, root)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_stores_runs_that_finish_after_their_last_page(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from rentscope.sources.tables import stream_table
+    from rentscope.streaming import captures as capture_stream
+
+    root = data_dir("sf0.001")
+    work = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "work")
+    current, runs, categories = jobs.read_listings(spark, root), read_table(spark, root, "crawl_runs"), read_table(spark, root, "categories")
+    open_runs = runs.withColumn("finished_at", F.lit(None).cast("timestamp_ntz"))
+    query = capture_stream.start_capture_ingest(stream_table(spark, root, "captures"), work, f"{work}-checkpoint", current, open_runs, categories)
+    query.awaitTermination()
+    before = capture_stream.captured_table(spark, work)
+    assert before.exceptAll(current.select(before.columns)).count() == 0
+    capture_stream.store_finished_runs(work, current, runs, categories)
+    got = capture_stream.captured_table(spark, work).select(*jobs.TABLE_OUTPUT_COLUMNS)
+    want = jobs.ingest_captures(spark, root)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
