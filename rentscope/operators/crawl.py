@@ -61,6 +61,7 @@ def category_pages(crawl_runs: DataFrame, categories: DataFrame, captures: DataF
     category URLs (0 when none). Columns: run_id, category, page_no, url,
     capture_id, status.
     """
+    captures = captures.drop("html")
     cat_urls = captures.where(F.col("url").contains(profile.category_marker))
     pn = F.coalesce(F.regexp_extract("url", r"[?&]pn=(\d+)", 1).try_cast("int"), F.lit(0))
     max_pn = cat_urls.groupBy("run_id").agg(F.max(pn).alias("max_pn"))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.numbers import one_decimal_or_null, percent, whole_or_null
-from rentscope.functions.ranking import global_position
 from rentscope.functions.text import like_contains
 
 # Amenities of the drill-down report: (name shown, flag column), in report order.
@@ -50,7 +49,8 @@ def district_overview(listings: DataFrame) -> DataFrame:
         percent(F.col("_net"), F.col("count")).alias("pct_internet"),
         percent(F.col("_dealer"), F.col("count")).alias("pct_dealer"),
     )
-    ranked = global_position(shaped, [F.desc("count"), F.asc("district")], "pos")
+    # One row per district: few enough for a single sorted window.
+    ranked = shaped.withColumn("pos", F.row_number().over(Window.orderBy(F.desc("count"), F.asc("district"))).cast("bigint"))
     return ranked.select(*shaped.columns, F.col("pos").cast("int").alias("pos"))
 
 

@@ -16,7 +16,7 @@ from rentscope.functions.ranking import global_position
 from rentscope.marketplace import ATTRIBUTE_FIELDS
 from rentscope.operators import cards as cards_op
 from rentscope.operators import crawl, details, filters, history, listings, reports, retrieval, search
-from rentscope.plans import ingest
+from rentscope.plans import ingest, store
 from rentscope.schema import OUTPUT_COLUMNS, TABLE_OUTPUT_COLUMNS
 from rentscope.sources import captures as captures_src
 from rentscope.sources import listings as listings_src
@@ -249,6 +249,18 @@ def upsert_counts(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "listing_batches"))
 
 
+def write_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Store all landed runs in one write and report what each run did.
+
+    ``stored`` counts the ids whose row in the written table comes from the run.
+    """
+    table = job_dir(spark, "listings")
+    store.write_listings(read_table(spark, root, "listing_batches"), table, read_listings(spark, root))
+    stored = store.stored_per_run(spark, table)
+    return upsert_counts(spark, root).join(stored, "run_id", "left").select(
+        "run_id", "inserted", "updated", F.coalesce("stored", F.lit(0)).alias("stored"))
+
+
 def lookup_listings(spark: SparkSession, root: str, ids=DEFAULT_IDS) -> DataFrame:
     return filters.lookup(read_listings(spark, root), list(ids)).select(*TABLE_OUTPUT_COLUMNS)
 
@@ -438,7 +450,9 @@ def render_listing_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assemble_context(spark: SparkSession, root: str) -> DataFrame:
-    return retrieval_context(spark, root)
+    """One context per question from the texts of its ranked matches."""
+    requests = read_table(spark, root, "ask_requests")
+    return retrieval.assemble_context(requests, retrieval.rendered_matches(requests, read_listings(spark, root)))
 
 
 def retrieval_context(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentscope.schema import TABLE_COLUMNS
 from rentscope.sources import listings as listings_src
@@ -32,3 +33,9 @@ def write_listings(batch: DataFrame, table_root: str, current: DataFrame | None
 def read_listings_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The newest complete snapshot (59 data columns and times); empty before any write."""
     return listings_src.read_snapshot(spark, upserts.state_root(table_root)).select(*TABLE_COLUMNS)
+
+
+def stored_per_run(spark: SparkSession, table_root: str) -> DataFrame:
+    """(run_id, stored): how many rows of the newest snapshot each run wrote last."""
+    state = listings_src.read_snapshot(spark, upserts.state_root(table_root))
+    return state.where("_src is not null").groupBy(F.col("_src.run_id").alias("run_id")).agg(F.count("*").alias("stored"))

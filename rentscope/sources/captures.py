@@ -21,16 +21,13 @@ def split_by_status(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_capture_per_url(captures: DataFrame) -> DataFrame:
     """One successful capture per (run_id, url): latest fetched_at, then highest capture_id.
 
-    Works on any subset of the capture columns (for example without ``html``).
-    Done as an aggregation so retried fetches collapse before the shuffle (partial
-    aggregation keeps one candidate per key and map task).
+    The winners are found from metadata alone, in an aggregation that combines retried
+    fetches map-side; page bodies only take part in the semi join that keeps them.
     """
     cols = [c for c in CAPTURE_COLUMNS if c in captures.columns]
     ok = captures.where(F.col("status") < 400).select(*cols)
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]),
-                    F.struct(F.col("fetched_at"), F.col("capture_id")))
-    return (ok.groupBy("run_id", "url").agg(best.alias("c"))
-            .select(*[F.col(f"c.{c}").alias(c) for c in cols]))
+    best = ok.groupBy("run_id", "url").agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
+    return ok.join(best.select("capture_id"), "capture_id", "left_semi").select(*cols)
 
 
 def status_summary(captures: DataFrame, crawl_runs: DataFrame) -> DataFrame:

@@ -251,3 +251,24 @@ def test_lookup_by_list_table_or_long_list(spark):
     assert {r["id"] for r in filters.lookup(lst, as_table).collect()} == set(ids)
     long_list = ids + [f"absent-{i}" for i in range(filters.INLINE_IDS + 1)]
     assert {r["id"] for r in filters.lookup(lst, long_list).collect()} == set(ids)
+
+
+def test_malformed_arrays_are_reported_and_read_as_empty(spark):
+    from pyspark.sql import functions as F
+
+    from rentscope.functions.json import is_string_array_json, string_array_or_empty
+
+    rows = spark.createDataFrame([("['a']",), ('["a"] junk',), ('["a"]',), ("[]",), (None,)], "t string")
+    got = [tuple(r) for r in rows.select(is_string_array_json(F.col("t")), string_array_or_empty(F.col("t"))).collect()]
+    assert got == [(False, []), (False, []), (True, ["a"]), (True, []), (False, [])]
+
+
+def test_one_write_of_all_runs_reports_each(spark):
+    from rentscope.plans import jobs
+
+    root = data_dir("sf0.01")
+    got = {r["run_id"]: r.asDict() for r in jobs.write_listings(spark, root).collect()}
+    ids = read_table(spark, root, "listing_batches").select("id").distinct().count()
+    assert sum(r["stored"] for r in got.values()) == ids
+    counts = {r["run_id"]: (r["inserted"], r["updated"]) for r in jobs.upsert_counts(spark, root).collect()}
+    assert {k: (r["inserted"], r["updated"]) for k, r in got.items()} == counts

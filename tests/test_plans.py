@@ -79,3 +79,20 @@ def test_command_line_runs_a_job(spark, tmp_path):
     assert spark.read.parquet(out).count() > 0
     with pytest.raises(SystemExit):
         run(spark, "no_such_job", data_dir("sf0.001"))
+
+
+def test_page_bodies_stay_out_of_the_page_list(spark):
+    from rentscope.plans import jobs
+
+    plan = jobs.category_pages(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "html" not in plan.split("Relation")[0]
+
+
+def test_range_filters_reach_the_scan(spark):
+    from rentscope.operators import filters
+    from rentscope.plans import jobs
+
+    listings = jobs.read_listings(spark, data_dir("sf0.01"))
+    for column in ("rooms", "price", "floor_area"):
+        plan = listings.where(filters.between(column, 1, 3))._jdf.queryExecution().executedPlan().toString()
+        assert f"GreaterThanOrEqual({column}," in plan
