@@ -52,7 +52,7 @@ class Examples:
         held = np.bincount(term, minlength=len(known))
         held_bad = np.bincount(term[toxic[text]], minlength=len(known))
         # How much more often toxic examples have the term than clean ones do.
-        odds = (held_bad / max(1, bad)) / ((held - held_bad + 0.5) / max(1, total - bad))
+        odds = (held_bad / max(1, bad)) / ((held - held_bad + 1) / max(1, total - bad))
         telling = np.flatnonzero((held_bad >= max(3, LEAST_SHARE * bad)) & (odds >= LEAST_ODDS))
         telling = np.sort(telling[np.argsort(-held_bad[telling], kind="stable")][:TERMS])
         self.terms, self.idf = known[telling], np.log((1 + total) / (1 + held[telling])) + 1
