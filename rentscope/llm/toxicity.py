@@ -23,6 +23,8 @@ EXAMPLES = 20_000
 TERMS = 5_000
 #: A telling term is in this share of toxic examples at least, and this much rarer in clean ones.
 LEAST_SHARE, LEAST_ODDS = 0.005, 10
+#: Least chi-squared statistic, so that rare terms don't pass by chance.
+LEAST_SURPRISE = 20
 NEIGHBOURS = 25
 BLOCK = 64
 #: A score from here on means toxic.
@@ -53,7 +55,9 @@ class Examples:
         held_bad = np.bincount(term[toxic[text]], minlength=len(known))
         # How much more often toxic examples have the term than clean ones do.
         odds = (held_bad / max(1, bad)) / ((held - held_bad + 1) / max(1, total - bad))
-        telling = np.flatnonzero((held_bad >= max(3, LEAST_SHARE * bad)) & (odds >= LEAST_ODDS))
+        expected = held * bad / max(1, total)
+        surprise = (held_bad - expected) ** 2 / np.maximum(expected * (1 - bad / max(1, total)), 1e-9)
+        telling = np.flatnonzero((held_bad >= max(3, LEAST_SHARE * bad)) & (odds >= LEAST_ODDS) & (surprise >= LEAST_SURPRISE))
         telling = np.sort(telling[np.argsort(-held_bad[telling], kind="stable")][:TERMS])
         self.terms, self.idf = known[telling], np.log((1 + total) / (1 + held[telling])) + 1
 
