@@ -27,7 +27,8 @@ PART_BYTES = 1 << 23
 #: Groups of stretches for each group of documents. A window takes about 100 bytes while it is sorted.
 BUCKETS = 4
 #: Windows whose key stands in more places than this are dealt one by one, by their own hash.
-CROWDED = 5_000
+#: That many places have about a million windows, which one task sorts in some 100 MB.
+CROWDED = 20_000
 #: Suffixes are told apart by whole words of eight bytes up to this depth, then by tries.
 SHALLOW = 16
 #: Row order among equal doc_ids is kept above the bits of a position in a text.
@@ -172,8 +173,9 @@ def _stretches(table: pa.Table, repeated: pa.Table) -> pa.Table:
         return STRETCHES.empty_table()
     by = np.argsort(keys := repeated.column("key").to_numpy().view(np.uint64))
     keys, places = keys[by], repeated.column("places").to_numpy()[by]
-    out: dict[str, list] = {name: [] for name in ("key", "doc_id", "start", "windows", "same")}
-    bodies: list[bytes] = []
+    out: dict[str, list] = {name: [] for name in ("key", "doc_id", "start", "windows")}
+    bodies: list[pa.Array] = []
+    seen = np.zeros(0, np.uint64)
     for part, doc_ids, ranks in _in_order(table):
         data, offsets = text_bytes(part.column("text"))
         sums = prefix_sums(data)
@@ -187,20 +189,22 @@ def _stretches(table: pa.Table, repeated: pa.Table) -> pa.Table:
         count, key = np.where(crowded, 1, np.repeat(count, times)), np.repeat(key, times)
         same = hash_spans(sums, first, first + count + LENGTH - 1)
         row = np.searchsorted(offsets, first, side="right") - 1
+        distinct, earliest = np.unique(same, return_index=True)
+        new = np.zeros(len(same), bool)
+        new[earliest] = ~np.isin(distinct, seen)
+        seen = np.union1d(seen, distinct)
         raw = data.tobytes()
-        bodies += [raw[i:j] for i, j in zip(first.tolist(), (first + count + LENGTH - 1).tolist(), strict=True)]
-        for name, values in (("key", np.where(crowded, same, key)), ("doc_id", doc_ids[row]), ("start", ranks[row] << _START_BITS | first - offsets[row]), ("windows", count), ("same", same)):
+        spans = zip(first.tolist(), (first + count + LENGTH - 1).tolist(), new.tolist(), strict=True)
+        bodies.append(pa.array([raw[i:j] if fresh else None for i, j, fresh in spans], pa.binary()))
+        for name, values in (("key", np.where(crowded, same, key)), ("doc_id", doc_ids[row]), ("start", ranks[row] << _START_BITS | first - offsets[row]), ("windows", count)):
             out[name].append(values)
     values = {name: np.concatenate(parts) for name, parts in out.items()}
-    _, earliest = np.unique(values.pop("same"), return_index=True)
-    again = np.ones(len(bodies), bool)
-    again[earliest] = False
     return pa.table(
         {
             "key": values["key"].view(np.int64),
-            "part": np.full(len(again), table.column("part")[0].as_py()),
+            "part": np.full(len(values["key"]), table.column("part")[0].as_py()),
             **{name: values[name] for name in ("doc_id", "start", "windows")},
-            "body": pa.array(bodies, pa.binary(), mask=again),
+            "body": pa.chunked_array(bodies, pa.binary()),
         }
     )
 
