@@ -216,8 +216,9 @@ def _repeats(table: pa.Table) -> pa.Table:
     kept = np.flatnonzero(body.is_valid().to_numpy(zero_copy_only=False))
     again = np.setdiff1d(np.arange(len(part)), kept)
     kept = kept[np.lexsort((start[kept], doc_id[kept]))]
-    data, offsets = text_bytes(body.take(pa.array(kept)))
-    _, earliest = np.unique(hash_spans(prefix_sums(data), offsets[:-1], offsets[1:]), return_index=True)
+    body = body.take(pa.array(kept))
+    data, offsets = text_bytes(body)
+    _, earliest = np.unique(body.dictionary_encode().indices.to_numpy(), return_index=True)
     single = np.zeros(len(kept), bool)
     single[earliest] = True
     again = np.concatenate((again, kept[~single]))
