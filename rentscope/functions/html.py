@@ -116,16 +116,16 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.text_ended = True
 
+    def parse_marked_section(self, i, report=1):
+        """``<![...>`` of any kind is a comment up to the next ``>``, as in browsers."""
+        return self.parse_bogus_comment(i)
+
 
 def parse_tree(html: str | None) -> Element:
     builder = _TreeBuilder()
     if html:
-        try:
-            builder.feed(html)
-            builder.close()
-        except Exception:
-            # A page the tokenizer cannot finish keeps what it read so far.
-            pass
+        builder.feed(html)
+        builder.close()
     return builder.root
 
 

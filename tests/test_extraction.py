@@ -152,3 +152,8 @@ def test_negation_can_be_read(spark):
             df.select(details.classify_item(F.col("text"), F.col("disabled"), strict)).collect()]
     assert plain == [True, True, True]
     assert read == [False, False, True]
+
+
+def test_marked_sections_are_comments():
+    page = "<a href='/item/1'><div class=l>Sunny<![if lt IE 9]> flat<![made up]> here</div></a><a href='/item/2'><![x"
+    assert [(card[0], card[1]) for card in category_cards(page)] == [("/item/1", "Sunnyflathere"), ("/item/2", None)]
