@@ -95,7 +95,6 @@ class SiteProfile:
     category_marker: str = "/en/category/"
     item_marker: str = "/en/item/"
     card_link_marker: str = "/item/"
-    default_max_pages: int = 5
     # The site marks "Elevator: Not available" and "New Construction: No" items as
     # present; with read_negation such values read as false instead.
     read_negation: bool = False

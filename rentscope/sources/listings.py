@@ -109,11 +109,6 @@ def _complete_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]
     return sorted(found)
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(version, folder name) of every complete version below ``root``, oldest first."""
-    return _complete_snapshots(spark, root)
-
-
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Newest complete snapshot version below ``root``, or None."""
     found = _complete_snapshots(spark, root)
