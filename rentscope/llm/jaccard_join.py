@@ -1,8 +1,8 @@
 """Similarity join of texts by their word runs, by way of chosen paths.
 
 Every text is a set of five-word runs and has a MinHash signature of it. In each of several
-runs a text follows paths: at every node some positions of the signature are drawn, and the
-text goes down one branch per drawn position, named by its value there. Texts as similar as
+runs a text follows paths: at every node one or more positions of the signature are drawn, and
+the text goes down one branch per drawn position, named by its value there. Texts as similar as
 the threshold share one branch on average, unlike texts hardly any. Small nodes are searched
 by comparing all their texts, large ones are split again. The likely links form loose groups,
 inside which the exact sets are compared.
@@ -11,6 +11,7 @@ inside which the exact sets are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,11 @@ from rentscope.operators.components import connected_components
 SHINGLE = 5
 SIMILAR = 0.8
 SIGNATURE = 64
-#: Chance that a pair right at the threshold shares no first branch in any run.
+#: Chance that a pair right at the threshold is missed, even if all nodes it shares are large.
 MISSED = 1e-5
 #: Texts that one task compares with each other; a larger node that won't split is cut into blocks.
 COMPARED = 500
 LEVELS = 3
-#: A signature's estimate may lie this far below the truth (four standard deviations).
-SLACK = 0.2
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 31, SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -55,11 +54,40 @@ def signatures(texts: pa.Array) -> list[bytes | None]:
     return out
 
 
+def search_effort(similar: float, missed: float) -> tuple[int, int]:
+    """Number of runs, and of positions that must agree, with which few enough pairs are missed.
+
+    A pair right at the threshold is missed if its signatures agree in too few positions, or if
+    in no run it stays together through all levels. Each may happen in half of the `missed` pairs.
+    """
+    agree = np.arange(SIGNATURE + 1)
+    chance = np.array([comb(SIGNATURE, n) * similar**n * (1 - similar) ** (SIGNATURE - n) for n in agree.tolist()])
+    least = int(np.searchsorted(np.cumsum(chance), missed / 2, side="right"))
+    always, more = divmod(1 / similar, 1)
+    parted = np.zeros(SIGNATURE + 1)
+    for _ in range(LEVELS):
+        fails = 1 - agree / SIGNATURE * (1 - parted)
+        parted = fails**always * (1 - more + more * fails)
+    runs = 1
+    while chance[least:] @ parted[least:] ** runs > missed / 2:
+        runs += 1
+    return runs, least
+
+
 def _branches(paths: np.ndarray, values: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and names of the branches that texts take from the nodes they are at."""
+    """Rows and names of the branches that texts take from the nodes they are at.
+
+    1 / similar positions are drawn on average: the whole part always, one more by chance. So no
+    node is left without a branch.
+    """
     positions = np.arange(SIGNATURE, dtype=np.uint64)
     draws = mix(paths[:, None] + positions * np.uint64(0x9E3779B97F4A7C15))
-    row, position = np.nonzero(draws < np.uint64(2**64 / (similar * SIGNATURE)))
+    always, more = divmod(1 / similar, 1)
+    drawn = np.argpartition(draws, int(always), axis=1)[:, : int(always) + 1]
+    taken = np.ones(drawn.shape, bool)
+    taken[:, -1] = mix(~paths) < np.uint64(2**64 * more)
+    row, nth = np.nonzero(taken)
+    position = drawn[row, nth]
     return row, mix(draws[row, position] ^ values[row, position].astype(np.uint64))
 
 
@@ -126,7 +154,7 @@ def likely_links(signed: DataFrame, similar: float = SIMILAR, missed: float = MI
 
     `signed` has one row per different text: text (its hash) and signature.
     """
-    runs = int(np.ceil(np.log(missed) / SIGNATURE / np.log(1 - 1 / SIGNATURE)))
+    runs, least = search_effort(similar, missed)
     start = F.explode(F.array(*(F.xxhash64(F.lit(run)) for run in range(runs)))).alias("path")
     nodes, leaves = signed.select("text", "signature", start), []
     for level in range(1, LEVELS + 1):
@@ -145,7 +173,7 @@ def likely_links(signed: DataFrame, similar: float = SIMILAR, missed: float = MI
             alike = np.zeros((len(text), len(text)), np.uint8)
             for position in values.T:
                 alike += position[:, None] == position
-            root = _roots(alike >= (similar - SLACK) * SIGNATURE)
+            root = _roots(alike >= least)
             moved = np.flatnonzero(root != np.arange(len(root)))
             left.append(text[moved])
             right.append(text[root[moved]])

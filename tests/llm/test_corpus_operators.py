@@ -203,6 +203,17 @@ def test_similar_documents_equal_all_pairs(docs, nothing, monkeypatch):
     assert jaccard_join.similar_documents(nothing).count() == 0
 
 
+def test_lone_pairs_in_large_nodes_are_found(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COMPARED", 100)
+    rng = np.random.default_rng(8)
+    # Each pair agrees in 42 of 64 places, which happens to pairs at the threshold. Many texts share each value, none is like a third one.
+    first = rng.integers(0, 4, (1000, 64), np.uint32)
+    second = (first + (rng.permuted(np.tile(np.arange(64), (1000, 1)), axis=1) >= 42)).astype(np.uint32) % 4
+    rows = [(i, s.tobytes()) for i, s in enumerate(np.stack((first, second), axis=1).reshape(2000, 64))]
+    links = jaccard_join.likely_links(spark.createDataFrame(rows, "text long, signature binary")).collect()
+    assert {frozenset(r) for r in links} == {frozenset((i, i + 1)) for i in range(0, 2000, 2)}
+
+
 def test_toxic_words_are_learned(spark, nothing):
     rng = random.Random(4)  # the insult is made up for the test
     rows = [(i, prose(rng, 60) + (" you grobnik " if i % 4 == 0 else " ") + prose(rng, 20)) for i in range(600)]
