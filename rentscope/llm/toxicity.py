@@ -150,10 +150,11 @@ def monotone_curve(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np
 def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examples:
     """Learn from at most `examples` labelled documents, chosen by a hash of doc_id.
 
-    Labels without a value are left out; a document labelled twice counts as toxic if once so.
+    Labels whose document is not in `docs` take no places. Labels without a value are left out; a document labelled twice counts as toxic if once so.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+    present = known.join(docs.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

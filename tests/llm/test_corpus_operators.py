@@ -225,6 +225,13 @@ def test_toxic_words_are_learned(spark, nothing):
     assert toxicity.score_documents(nothing, labels.limit(0)).count() == 0
 
 
+def test_labels_of_absent_documents_take_no_places(spark):
+    # The insult is made up for the test.
+    docs = spark.createDataFrame([(i, "grobnik" if i % 2 else "text") for i in range(900, 1000)], "doc_id long, text string")
+    labels = spark.range(1000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    assert len(toxicity.fit(docs, labels, 50).doc_ids) > 15
+
+
 def test_shards_are_exact_and_gapless(docs, nothing):
     rows = shuffle_into_shards(docs, 4, part_rows=5).collect()
     sizes = collections.Counter(r["shard"] for r in rows)
