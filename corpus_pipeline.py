@@ -54,8 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A character that a cut splits goes too; n_chars is counted anew.
     """
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\N{REPLACEMENT CHARACTER}", "")
-    cut = remove_repeats(docs).withColumn("text", text)
+    cut = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

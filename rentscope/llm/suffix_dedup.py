@@ -241,7 +241,17 @@ def _repeats(table: pa.Table) -> pa.Table:
     return pa.table({"part": part[source], "doc_id": doc_id[source], "start": begin, "bytes": np.concatenate((windows[again], count)) + LENGTH - 1})
 
 
-def _cut(table: pa.Table, removed: pa.Table, layout: pa.Schema) -> pa.Table:
+def _split_characters(data: np.ndarray, offsets: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """The removed bytes, with the rest of each UTF-8 character that lost some of its bytes."""
+    if not gone.any():
+        return gone
+    opens = data & 0xC0 != 0x80
+    opens[offsets[:-1][np.diff(offsets) > 0]] = True
+    first = np.flatnonzero(opens)
+    return np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(data))))
+
+
+def _cut(table: pa.Table, removed: pa.Table, layout: pa.Schema, whole_characters: bool) -> pa.Table:
     """The group's documents without the removed bytes."""
     doc_id, start, size = (removed.column(c).to_numpy() for c in ("doc_id", "start", "bytes"))
     rank, start = start >> _START_BITS, start & ((1 << _START_BITS) - 1)
@@ -261,14 +271,16 @@ def _cut(table: pa.Table, removed: pa.Table, layout: pa.Schema) -> pa.Table:
         opens[1:] &= ~gone[:-1]
         opens[offsets[:-1][np.diff(offsets) > 0]] |= gone[offsets[:-1][np.diff(offsets) > 0]]
         removed_bytes, spans = (np.diff(np.concatenate(([0], np.cumsum(flags)))[offsets]) for flags in (gone, opens))
-        left = np.concatenate(([0], np.cumsum(np.diff(offsets) - removed_bytes))).astype(np.int32)
+        if whole_characters:
+            gone = _split_characters(data, offsets, gone)
+        left = np.concatenate(([0], np.cumsum(~gone)))[offsets].astype(np.int32)
         kept = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(left), pa.py_buffer(data[~gone])])
         rest = [part.column(c) for c in layout.names[:-4]]
         out.append(pa.RecordBatch.from_arrays([*rest, kept, pa.array(np.diff(offsets)), pa.array(removed_bytes), pa.array(spans)], layout.names))
     return pa.Table.from_batches(out, layout)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Remove each byte that a LENGTH-byte string covers which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller doc_id, or further ahead in the same one; rows
@@ -276,6 +288,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Strings never cross documents and are judged on the input. Returns the other columns of
     `docs` with kept (the remaining UTF-8 bytes, which may start or end within a character),
     n_bytes, n_removed and n_spans (unbroken removed runs). Missing texts count as empty.
+    With `whole_characters`, kept also lacks what a cut left of a character; the counts stay.
     """
     names = [c for c in docs.columns if c != "text" and c not in FOUND]
     columns = {f"column_{i}": F.col(f"`{name}`") for i, name in enumerate(names)}
@@ -292,5 +305,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     stretches = rows.groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(_stretches, from_arrow_schema(STRETCHES))
     dealt = stretches.withColumn("bucket", F.pmod("key", F.lit(parts * BUCKETS)))
     removed = dealt.groupBy("bucket").applyInArrow(_repeats, REMOVED)
-    cut = rows.groupBy("part").cogroup(removed.groupBy("part")).applyInArrow(lambda texts, gone: _cut(texts, gone, layout), from_arrow_schema(layout))
+    cut = rows.groupBy("part").cogroup(removed.groupBy("part")).applyInArrow(lambda texts, gone: _cut(texts, gone, layout, whole_characters), from_arrow_schema(layout))
     return cut.select(*(F.col(n).alias(name) for n, name in zip(columns, names, strict=True)), *FOUND)

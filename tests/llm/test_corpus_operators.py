@@ -183,6 +183,17 @@ def test_repeated_passages_equal_a_plain_scan(spark, docs, nothing, monkeypatch,
     assert "part" in cut.columns and suffix_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_cuts_drop_split_characters_only(spark):
+    import corpus_pipeline
+
+    # Invented texts: the passage ends within a character, and the mark U+FFFD was there before.
+    passage = "\ufffd" + prose(random.Random(6), 40)
+    rows = [(1, passage + "é"), (2, "a\ufffdb" + passage + "è\ufffd"), (3, "left \ufffd alone")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: (rows[0][1], len(rows[0][1])), 2: ("a\ufffdb\ufffd", 4), 3: (rows[2][1], 12)}
+
+
 def test_suffixes_come_in_order():
     rng = random.Random(2)
     for letters, size in (("a", 200), ("ab", 900), ("abcdef", 900)):
