@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Iterator
 from typing import BinaryIO
 
-from pyarrow import fs
+import pyarrow as pa
+from pyarrow import dataset, fs
 from pyspark.sql import DataFrame
 
 from rentscope.storage import job_dir
@@ -46,3 +47,9 @@ def new_file(folder: str, suffix: str) -> Iterator[tuple[str, BinaryIO]]:
 def open_file(path: str) -> BinaryIO:
     system, inner = _open(path)
     return system.open_input_file(inner)
+
+
+def stored_batches(folder: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a stored table, at most `rows` at a time."""
+    system, inner = _open(folder)
+    yield from dataset.dataset(inner, format="parquet", filesystem=system).to_batches(batch_size=rows, batch_readahead=1, fragment_readahead=1)

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.llm.alignment import COUNTS, align_tokens
 from rentscope.llm.jaccard_join import similar_documents
+from rentscope.llm.manifest import digest, folded, prove_rows, siblings
 from rentscope.llm.packing import pack, token_pieces
 from rentscope.llm.quality_rules import judge_documents
 from rentscope.llm.sentencepieces import encode_and_decode
@@ -20,6 +22,7 @@ from rentscope.llm.simhash import compare_with_next
 from rentscope.llm.suffix_dedup import remove_repeats
 from rentscope.llm.token_files import read_token_files, write_token_files
 from rentscope.llm.toxicity import score_documents
+from rentscope.llm.vector_search import nearest_vectors
 from rentscope.llm.warc import read_archives, write_archives
 from rentscope.storage import job_dir
 
@@ -109,3 +112,30 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove passages that stand earlier in the corpus and describe what is left of each document."""
     cut = remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove every document against the root of the table, and find those whose text lost its line breaks.
+
+    Documents with an even checksum of their doc_id are checked in a form without line breaks.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    seen = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", digest(*fields, F.col("text")).alias("leaf"), digest(*fields, seen).alias("seen"))
+    proved = prove_rows(leaves, F.col("leaf"), "source", "doc_id")
+    proved = proved.select("row.doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("steps")), 256).alias("proof_sha256"), folded(F.col("row.seen"), F.col("steps")).alias("folded_root"))
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten embeddings with the greatest inner product for every hundredth one."""
+    return nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, with a digest of the matching groups."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(_table(spark, tables_dir, "documents"), *files)
+    return aligned.select("doc_id", *COUNTS, F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
