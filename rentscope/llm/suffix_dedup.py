@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -280,6 +280,12 @@ def _cut(table: pa.Table, removed: pa.Table, layout: pa.Schema, whole_characters
     return pa.Table.from_batches(out, layout)
 
 
+def _bucket(buckets: int) -> Column:
+    """Where a stretch is compared: with all others of its key, unless it is known to repeat one."""
+    with_its_key = F.xxhash64("key")
+    return F.pmod(F.when(F.col("body").isNull(), F.xxhash64("part", "doc_id", "start")).otherwise(with_its_key), F.lit(buckets))
+
+
 def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Remove each byte that a LENGTH-byte string covers which also starts earlier in the corpus.
 
@@ -303,7 +309,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     everywhere = F.sum("places").over(Window.partitionBy("key"))
     repeated = anchors.withColumn("places", everywhere).where("places > 1")
     stretches = rows.groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(_stretches, from_arrow_schema(STRETCHES))
-    dealt = stretches.withColumn("bucket", F.pmod("key", F.lit(parts * BUCKETS)))
+    dealt = stretches.withColumn("bucket", _bucket(parts * BUCKETS))
     removed = dealt.groupBy("bucket").applyInArrow(_repeats, REMOVED)
     cut = rows.groupBy("part").cogroup(removed.groupBy("part")).applyInArrow(lambda texts, gone: _cut(texts, gone, layout, whole_characters), from_arrow_schema(layout))
     return cut.select(*(F.col(n).alias(name) for n, name in zip(columns, names, strict=True)), *FOUND)

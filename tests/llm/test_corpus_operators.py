@@ -183,6 +183,16 @@ def test_repeated_passages_equal_a_plain_scan(spark, docs, nothing, monkeypatch,
     assert "part" in cut.columns and suffix_dedup.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("buckets", [16, 272])
+def test_stretches_spread_over_all_buckets(spark, buckets):
+    # Keys have no low bits; every second stretch is a known repeat of one common line.
+    keys = spark.range(20_000).select((F.col("id") * 4096).alias("key"), F.lit(1).alias("part"), "id", F.lit(b"x").alias("body"))
+    known = keys.select(F.lit(0).alias("key"), "part", "id", F.lit(None).cast("binary").alias("body"))
+    rows = keys.union(known).select("key", "part", F.col("id").alias("doc_id"), F.lit(0).alias("start"), "body")
+    sizes = sorted(r["count"] for r in rows.groupBy(suffix_dedup._bucket(buckets).alias("bucket")).count().collect())
+    assert len(sizes) == buckets and sizes[-1] < 2 * sizes[buckets // 2]
+
+
 def test_cuts_drop_split_characters_only(spark):
     import corpus_pipeline
 
