@@ -11,10 +11,11 @@ many runs be applied in one aggregation and one join instead of a loop of rewrit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rentscope.schema import ARRAY_COLUMNS, DATA_COLUMNS, TABLE_COLUMNS, TYPES
+from rentscope.schema import ARRAY_COLUMNS, DATA_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA, TYPES
 
 CARD_COLUMNS = ["id", "url", "title", "price", "currency", "price_period", "image_url", "is_dealer",
                 "district", "rooms", "floor_area", "floor", "total_floors"]
@@ -94,20 +95,30 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return out
 
 
-def latest_per_id(batch: DataFrame) -> DataFrame:
-    """Within each run, one row per id: the card with the greatest (page_no, card_pos).
+CARD = ["run_id", "page_no", "card_pos"]
+
+
+def last_cards(batch: DataFrame, per: list[str], *facts: Column) -> DataFrame:
+    """The card with the greatest (run_id, page_no, card_pos) for each value of ``per``, with ``facts`` about the group.
 
-    An aggregation rather than a window: a hot id (a promoted listing seen on every
-    page) is reduced map-side before the shuffle instead of landing in one task.
+    Winners are found on narrow columns, where a hot id (a promoted listing seen on every
+    page) is reduced before the shuffle. Their rows are then fetched by position, which
+    spreads evenly, and copies of one card are dropped in place.
     """
-    rest = [c for c in batch.columns if c not in ("run_id", "id")]
-    best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct("page_no", "card_pos"))
-    return (batch.groupBy("run_id", "id").agg(best.alias("r"))
-            .select(*[F.col(c) if c in ("run_id", "id") else F.col(f"r.{c}").alias(c)
-                      for c in batch.columns]))
+    last = batch.groupBy(*per).agg(F.max(F.struct(*CARD)).alias("_last"), *facts).drop(*per)
+    return batch.join(last.select("*", "_last.*").drop("_last"), CARD).dropDuplicates(CARD)
+
+
+def latest_per_id(batch: DataFrame) -> DataFrame:
+    """Within each run, one row per id: the card with the greatest (page_no, card_pos)."""
+    return last_cards(batch, ["run_id", "id"]).select(batch.columns)
 
 
 STATE_COLUMNS = ["_in_rows", "_src", "_first_run"]
+_POSITION = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("page_no", T.IntegerType()),
+                          T.StructField("card_pos", T.IntegerType())])
+STATE_SCHEMA = T.StructType([*TABLE_SCHEMA.fields, T.StructField("_in_rows", T.BooleanType()),
+                             T.StructField("_src", _POSITION), T.StructField("_first_run", T.LongType())])
 
 
 def as_state(current: DataFrame) -> DataFrame:
@@ -117,9 +128,8 @@ def as_state(current: DataFrame) -> DataFrame:
     ``_src``: (run_id, page_no, card_pos) of the card the row holds; ``_first_run``:
     the smallest run_id that held a new id.
     """
-    key_type = "struct<run_id:bigint,page_no:int,card_pos:int>"
     return current.select(*TABLE_COLUMNS, F.lit(True).alias("_in_rows"),
-                          F.lit(None).cast(key_type).alias("_src"),
+                          F.lit(None).cast(STATE_SCHEMA["_src"].dataType).alias("_src"),
                           F.lit(None).cast("bigint").alias("_first_run"))
 
 
@@ -130,19 +140,13 @@ def merge_runs(state: DataFrame, batch: DataFrame) -> DataFrame:
     time). Per id the card with the greatest (run_id, page_no, card_pos) seen so far
     wins whole and its run's as_of is updated_at; created_at stays for ids of the
     stored table and is the as_of of the smallest run holding the id otherwise. The
-    merge is idempotent, so replaying a batch changes nothing. One shuffle on id;
-    hot ids are combined map-side by the aggregation.
+    merge is idempotent, so replaying a batch changes nothing.
     """
-    key = F.struct("run_id", "page_no", "card_pos")
-    per_id = batch.groupBy("id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in DATA_COLUMNS if c != "id"], F.col("as_of"),
-                          key.alias("src")), key).alias("w"),
-        F.min("run_id").alias("n_first_run"),
-        F.min_by(F.col("as_of"), F.col("run_id")).alias("n_first_as_of"),
-    )
-    incoming = per_id.select(
-        "id", *[F.col(f"w.{c}").alias(f"n_{c}") for c in DATA_COLUMNS if c != "id"],
-        F.col("w.as_of").alias("n_as_of"), F.col("w.src").alias("n_src"),
+    winners = last_cards(batch, ["id"], F.min("run_id").alias("n_first_run"),
+                         F.min_by(F.col("as_of"), F.col("run_id")).alias("n_first_as_of"))
+    incoming = winners.select(
+        "id", *[F.col(c).alias(f"n_{c}") for c in DATA_COLUMNS if c != "id"],
+        F.col("as_of").alias("n_as_of"), F.struct(*CARD).alias("n_src"),
         "n_first_run", "n_first_as_of", F.lit(True).alias("_new"))
     cur = state.select(*[F.col(c) for c in TABLE_COLUMNS], *STATE_COLUMNS, F.lit(True).alias("_old"))
     both = cur.join(incoming, "id", "full_outer")

@@ -109,6 +109,11 @@ def _complete_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]
     return sorted(found)
 
 
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions of the complete snapshots below ``root``, oldest first."""
+    return sorted({version for version, _ in _complete_snapshots(spark, root)})
+
+
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Newest complete snapshot version below ``root``, or None."""
     found = _complete_snapshots(spark, root)

@@ -7,8 +7,8 @@ by the micro-batch are then re-derived from their staged data: which capture cou
 for a page, where the run stops and which detail page enriches a card can all change
 when a late capture lands. Each re-derived run replaces that run's earlier cards;
 only the ids those runs carried before or carry now are recomputed (from the stored
-listings and every run's latest cards, in run_id order), the rest of the previous
-snapshot is kept, and the result is written as a new complete snapshot. Runs without
+listings and every run's latest cards, in run_id order), and only the buckets of the
+table that hold such ids are written anew. Runs without
 ``finished_at`` store nothing until it is set; then the next micro-batch, or
 :func:`store_finished_runs`, derives them again.
 """
@@ -25,12 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from rentscope.marketplace import DEFAULT_PROFILE, SiteProfile
 from rentscope.operators.listings import apply_runs
 from rentscope.plans.ingest import frames_from_parsed, parse_captures, stored_runs_batch
-from rentscope.schema import CAPTURES_SCHEMA, TABLE_COLUMNS
-from rentscope.sources import listings as listings_src
+from rentscope.schema import CAPTURES_SCHEMA, TABLE_SCHEMA
+from rentscope.sources import buckets
 from rentscope.storage import list_children, path_exists, shared_dir
 
-#: Snapshot numbers between two micro-batches, for runs stored without new captures.
-VERSIONS_PER_EPOCH = 1000
+#: Table versions between two micro-batches, for runs stored without new captures: more than any stream uses.
+VERSIONS_PER_EPOCH = 1 << 32
 MARKS = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("finished", T.BooleanType())])
 
 
@@ -82,15 +82,15 @@ def apply_capture_batch(batch: DataFrame, epoch_id: int, root: str, current: Dat
                         crawl_runs: DataFrame, categories: DataFrame,
                         profile: SiteProfile = DEFAULT_PROFILE) -> None:
     """Stage one micro-batch of captures, re-derive the runs it touches and write the
-    table as a new snapshot."""
+    table's next version."""
     _apply(batch, (epoch_id + 1) * VERSIONS_PER_EPOCH, root, current, crawl_runs, categories, profile)
 
 
 def store_finished_runs(root: str, current: DataFrame, crawl_runs: DataFrame, categories: DataFrame,
                         profile: SiteProfile = DEFAULT_PROFILE) -> None:
-    """Store runs that have finished since their last capture landed, as a snapshot of its own."""
+    """Store runs that have finished since their last capture landed, as a version of its own."""
     spark = current.sparkSession
-    latest = listings_src.latest_version(spark, _path(root, "table"))
+    latest = buckets.latest_version(spark, _path(root, "table"))
     if latest is not None and not _finished_since(spark, root, crawl_runs).isEmpty():
         nothing = spark.createDataFrame([], CAPTURES_SCHEMA)
         _apply(nothing, latest + 1, root, current, crawl_runs, categories, profile)
@@ -108,7 +108,7 @@ def _apply(batch: DataFrame, version: int, root: str, current: DataFrame, crawl_
     spark = batch.sparkSession
     shared_dir(spark)
     table_root = _path(root, "table")
-    latest = listings_src.latest_version(spark, table_root)
+    latest = buckets.latest_version(spark, table_root)
     if latest is not None and latest >= version:
         return
     raw_cards, details = parse_captures(batch, profile)
@@ -136,11 +136,10 @@ def _apply(batch: DataFrame, version: int, root: str, current: DataFrame, crawl_
     cards_root = _path(root, "run_cards")
     latest_cards = _read_epochs(spark, cards_root, run_cards.schema).join(versions, ["run_id", "epoch"])
     if latest is None:
-        table = apply_runs(current, latest_cards.drop("epoch"))
+        buckets.create(apply_runs(current, latest_cards.drop("epoch")), table_root, version)
     else:
         # Only ids carried by the touched runs, before or after this micro-batch, can
-        # change: they are recomputed from every run's latest cards and the rest of
-        # the previous snapshot is kept as it is.
+        # change: they are recomputed from every run's latest cards.
         touched_cards = _read_epochs(spark, cards_root, run_cards.schema, touched_runs)
         earlier = touched_cards.where(F.col("epoch") < version)
         before = earlier.join(earlier.groupBy("run_id").agg(F.max("epoch").alias("epoch")), ["run_id", "epoch"])
@@ -148,9 +147,10 @@ def _apply(batch: DataFrame, version: int, root: str, current: DataFrame, crawl_
         affected = before.select("id").union(after.select("id")).distinct()
         redone = apply_runs(current.join(affected, "id", "left_semi"),
                             latest_cards.join(affected, "id", "left_semi").drop("epoch"))
-        previous = listings_src.read_snapshot(spark, table_root, latest).select(*TABLE_COLUMNS)
-        table = previous.join(affected, "id", "left_anti").unionByName(redone)
-    listings_src.write_snapshot(table, table_root, version)
+        affected_buckets = buckets.touched(spark, table_root, affected)
+        previous = buckets.read(spark, table_root, TABLE_SCHEMA, affected_buckets)
+        kept = previous.join(affected, "id", "left_anti")
+        buckets.replace(kept.unionByName(redone), table_root, affected_buckets, version)
 
 
 def start_capture_ingest(captures: DataFrame, root: str, checkpoint: str, current: DataFrame,
@@ -167,4 +167,4 @@ def start_capture_ingest(captures: DataFrame, root: str, checkpoint: str, curren
 
 def captured_table(spark, root: str) -> DataFrame:
     """The newest complete table written by the capture stream."""
-    return listings_src.read_snapshot(spark, _path(root, "table")).select(*TABLE_COLUMNS)
+    return buckets.read(spark, _path(root, "table"), TABLE_SCHEMA)

@@ -6,6 +6,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from rentscope.operators import cards, crawl, details
 from rentscope.plans import jobs
@@ -181,3 +182,20 @@ def test_stream_stores_runs_that_finish_after_their_last_page(spark):
     got = capture_stream.captured_table(spark, work).select(*jobs.TABLE_OUTPUT_COLUMNS)
     want = jobs.ingest_captures(spark, root)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_micro_batch_after_many_stored_versions_is_not_lost(spark, tmp_path):
+    from rentscope.sources import buckets
+    from rentscope.streaming import captures as capture_stream
+
+    root, work = data_dir("sf0.001"), str(tmp_path / "work")
+    current, captures = jobs.read_listings(spark, root), read_table(spark, root, "captures")
+    args = (work, current, read_table(spark, root, "crawl_runs"), read_table(spark, root, "categories"))
+    early = F.pmod(F.xxhash64("capture_id"), F.lit(2)) == 0
+    capture_stream.apply_capture_batch(captures.where(early), 0, *args)
+    first = buckets.latest_version(spark, f"{work}/table")
+    buckets.replace(current.limit(0), f"{work}/table", [], first + 5000)
+    capture_stream.apply_capture_batch(captures.where(~early), 1, *args)
+    got = capture_stream.captured_table(spark, work).select(*jobs.TABLE_OUTPUT_COLUMNS)
+    want = jobs.ingest_captures(spark, root)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rentscope.operators import history, listings
 from rentscope.schema import ARRAY_COLUMNS, BOOL_COLUMNS, DATA_COLUMNS, TABLE_COLUMNS
+from rentscope.sources import buckets
 from rentscope.sources import listings as listings_src
 from rentscope.sources.tables import read_table, stream_table
 from rentscope.streaming import upserts
@@ -148,13 +149,36 @@ def test_replayed_micro_batch_changes_nothing(spark):
     upserts.apply_micro_batch(batch, 0, work)
     first = upserts.current_table(spark, work).collect()
     upserts.apply_micro_batch(batch, 0, work)
-    assert listings_src.latest_version(spark, f"{work}/state") == 1
+    assert buckets.latest_version(spark, f"{work}/state") == 1
     merged_twice = listings.merge_runs(
-        listings_src.read_snapshot(spark, f"{work}/state"),
+        upserts.current_state(spark, work),
         batch.select(*DATA_COLUMNS, "run_id", "page_no", "card_pos", "as_of")).select(*TABLE_COLUMNS)
     assert sorted(first, key=repr) == sorted(merged_twice.collect(), key=repr)
 
 
+def test_an_upsert_writes_only_the_buckets_it_touches(spark, tmp_path):
+    from rentscope.plans import store
+
+    table = str(tmp_path)
+    current = listings_src.import_rows(read_table(spark, _root("sf0.01"), "listing_rows"))
+    batch = read_table(spark, _root("sf0.01"), "listing_batches")
+    store.write_listings(batch.limit(0), table, current)
+    start = buckets._folders(spark, f"{table}/state")
+    assert buckets.unused_folders(spark, f"{table}/state") == []
+
+    one = batch.where("id != '7000001'").limit(1)
+    for _ in range(2):
+        store.write_listings(one, table)
+    after = buckets._folders(spark, f"{table}/state")
+    changed = [b for b in start if start[b] != after[b]]
+    assert changed == buckets.touched(spark, f"{table}/state", one) and len(changed) == 1
+    want = listings.apply_runs(current, one)
+    got = store.read_listings_table(spark, table)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # The folder of the second version is still named by one of the newest two.
+    assert buckets.unused_folders(spark, f"{table}/state") == [f"{table}/state/{start[changed[0]]}"]
+
+
 def _components(pairs):
     parent = {}
 
