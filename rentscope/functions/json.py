@@ -31,10 +31,10 @@ def is_string_array_json(col) -> Column:
     """True when the text is a JSON array whose elements are all strings ('[]' included)."""
     v = parse_strict_json(col)
     kind = F.schema_of_variant(v)
-    empty = F.try_variant_get(v, "$", "array<variant>")
+    texts = F.try_variant_get(v, "$", "array<string>")
+    # Null elements don't show in the kind of an array that also has strings.
     return F.coalesce(
-        (kind == F.lit("ARRAY<STRING>"))
-        | ((kind == F.lit("ARRAY<VOID>")) & (F.size(empty) == 0)),
+        kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(texts, lambda text: text.isNotNull()),
         F.lit(False),
     )
 

@@ -1,4 +1,4 @@
-"""Listing history across landed runs: price changes and reposted flats."""
+"""Listing history across landed runs: versions, price changes, monthly figures and reposted flats."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.operators.components import connected_components
-from rentscope.operators.listings import latest_per_id
+from rentscope.operators.listings import last_cards, latest_per_id
+from rentscope.schema import DATA_COLUMNS
 
 
 def price_change_events(batches: DataFrame) -> DataFrame:
@@ -26,6 +27,47 @@ def price_change_events(batches: DataFrame) -> DataFrame:
                     F.col("price").cast("bigint").alias("new_price")))
 
 
+def listing_versions(batches: DataFrame) -> DataFrame:
+    """Every version of each landed listing: all data columns, when it applied and what changed.
+
+    Runs are taken in order of their time. A version starts where any column but the id differs
+    from the run before. Adds version, run_id, valid_from, valid_to (null for the last) and changed.
+    """
+    per_run = latest_per_id(batches.select(*DATA_COLUMNS, "run_id", "page_no", "card_pos", "as_of"))
+    rest = sorted(c for c in DATA_COLUMNS if c != "id")
+    runs = Window.partitionBy("id").orderBy("as_of", "run_id")
+    before = per_run.withColumn("_before", F.lag(F.struct(*rest)).over(runs))
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in rest]
+    first = F.col("_before").isNull()
+    starts = before.withColumn("changed", F.when(first, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs))))
+    starts = starts.where(first | (F.size("changed") > 0))
+    return starts.select(*DATA_COLUMNS, F.row_number().over(runs).cast("bigint").alias("version"), "run_id",
+                         F.col("as_of").alias("valid_from"), F.lead("as_of").over(runs).alias("valid_to"), "changed")
+
+
+def monthly_market_report(batches: DataFrame) -> DataFrame:
+    """Supply and exact median price per month, district, currency and price period.
+
+    A listing counts once a month, as the month's last run that holds it shows it. Equal prices
+    are counted before medians are taken, so a group's task gets each price once, however many
+    listings ask it.
+    """
+    group = ["month", "district", "currency", "price_period"]
+    cards = batches.select("id", "run_id", "page_no", "card_pos", "as_of", "district", "currency", "price_period", "price",
+                           F.trunc("as_of", "month").alias("month"))
+    first = cards.groupBy("id").agg(F.min("month").alias("first_month"))
+    monthly = last_cards(cards, ["month", "id"], order=("as_of",)).join(first, "id")
+    prices = monthly.groupBy(*group, "price").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("month") == F.col("first_month")).alias("new"))
+    report = prices.groupBy(*group).agg(
+        F.sum("n").alias("listings"), F.sum("new").alias("new_listings"),
+        F.coalesce(F.sum(F.when(F.col("price").isNotNull(), F.col("n"))), F.lit(0)).alias("priced"),
+        F.percentile("price", F.lit(0.5), F.col("n")).alias("median_price"))
+    months = Window.partitionBy(*group[1:]).orderBy("month")
+    follows = F.lag("month").over(months) == F.add_months("month", -1)
+    return report.withColumn("previous_median", F.when(follows, F.lag("median_price").over(months)))
+
+
 def listing_last_seen(stored_ids: DataFrame, batches: DataFrame) -> DataFrame:
     """When each listing was first and last seen in landed runs, and in how many runs.
 

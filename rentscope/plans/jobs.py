@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from rentscope.functions.ranking import global_position
 from rentscope.marketplace import ATTRIBUTE_FIELDS
 from rentscope.operators import cards as cards_op
-from rentscope.operators import crawl, details, filters, history, listings, reports, retrieval, search
+from rentscope.operators import (alerts, crawl, details, districts, filters, history, listings, pricing, relevance,
+                                 reports, retrieval, search)
 from rentscope.plans import ingest, store
 from rentscope.schema import OUTPUT_COLUMNS, TABLE_OUTPUT_COLUMNS
 from rentscope.sources import captures as captures_src
@@ -329,6 +330,30 @@ def listing_last_seen(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "listing_batches"))
 
 
+def listing_versions(spark: SparkSession, root: str) -> DataFrame:
+    """When each version of a landed listing applied; the versions with all their columns are written."""
+    path = job_dir(spark, "listing_versions")
+    history.listing_versions(read_table(spark, root, "listing_batches")).write.parquet(path)
+    return spark.read.parquet(path).select("id", "version", "run_id", "valid_from", "valid_to", "price", "changed")
+
+
+def monthly_market_report(spark: SparkSession, root: str) -> DataFrame:
+    return history.monthly_market_report(read_table(spark, root, "listing_batches"))
+
+
+def unify_districts(spark: SparkSession, root: str) -> DataFrame:
+    """The name of every district spelling; listings with these names are written."""
+    stored = read_listings(spark, root)
+    names = districts.district_names(stored)
+    districts.with_district_names(stored, names).write.parquet(job_dir(spark, "listings_by_district_name"))
+    return names
+
+
+def price_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """A fair price for every priced listing, from a model that has not seen its own price."""
+    return pricing.price_estimates(read_listings(spark, root))
+
+
 def repost_clusters(spark: SparkSession, root: str) -> DataFrame:
     return history.repost_clusters(read_listings(spark, root))
 
@@ -428,6 +453,12 @@ def search_request_rejects(spark: SparkSession, root: str) -> DataFrame:
     return search.paging_rejects(read_table(spark, root, "search_requests"))
 
 
+def search_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Listings that landed for the first time after a search that they match."""
+    return alerts.search_alerts(read_table(spark, root, "search_requests"), read_table(spark, root, "listing_batches"),
+                                read_table(spark, root, "listing_rows"))
+
+
 # ---- questions -------------------------------------------------------------------------
 
 def decode_request_filters(spark: SparkSession, root: str) -> DataFrame:
@@ -445,6 +476,11 @@ def top_matches(spark: SparkSession, root: str) -> DataFrame:
     return retrieval.top_matches(pairs).select("request_id", "rank", "id", "shown")
 
 
+def relevant_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The listings whose text best fits each question, whatever became of its filters."""
+    return relevance.relevant_listings(read_table(spark, root, "ask_requests"), read_listings(spark, root))
+
+
 def render_listing_text(spark: SparkSession, root: str) -> DataFrame:
     return retrieval.render_listings(read_listings(spark, root))
 
@@ -658,6 +694,17 @@ SELECT id, run_id, as_of, old_price, price AS new_price FROM seq
 WHERE n > 1 AND old_price IS DISTINCT FROM price
 """
 
+_SQL_PASSES = f"""
+(r.q IS NULL OR r.q = '' OR {_sql_like('l.title', 'r.q')} OR {_sql_like('l.description', 'r.q')}
+       OR {_sql_like('l.district', 'r.q')} OR {_sql_like('l.address', 'r.q')})
+    AND (r.district IS NULL OR r.district = '' OR {_sql_like('l.district', 'r.district')})
+    AND (r.min_rooms IS NULL OR coalesce(l.rooms >= r.min_rooms, false))
+    AND (r.max_rooms IS NULL OR coalesce(l.rooms <= r.max_rooms, false))
+    AND (r.min_price IS NULL OR coalesce(l.price >= r.min_price, false))
+    AND (r.max_price IS NULL OR coalesce(l.price <= r.max_price, false))
+    AND (NOT coalesce(r.dealer_only, false) OR coalesce(l.is_dealer <> 0, false))
+""".strip()
+
 _SQL_SEARCH_PAIRS = f"""
 req AS (SELECT DISTINCT * FROM search_requests),
 lst AS (SELECT *, CASE WHEN regexp_matches(created_at, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}$')
@@ -666,14 +713,7 @@ pairs AS (
   SELECT r.request_id, r.page, r.page_size, l.id, l.title, l.price, l.district, l.rooms, l.floor_area,
          l.is_dealer, l.created_ts
   FROM req r JOIN lst l ON
-    (r.q IS NULL OR r.q = '' OR {_sql_like('l.title', 'r.q')} OR {_sql_like('l.description', 'r.q')}
-       OR {_sql_like('l.district', 'r.q')} OR {_sql_like('l.address', 'r.q')})
-    AND (r.district IS NULL OR r.district = '' OR {_sql_like('l.district', 'r.district')})
-    AND (r.min_rooms IS NULL OR coalesce(l.rooms >= r.min_rooms, false))
-    AND (r.max_rooms IS NULL OR coalesce(l.rooms <= r.max_rooms, false))
-    AND (r.min_price IS NULL OR coalesce(l.price >= r.min_price, false))
-    AND (r.max_price IS NULL OR coalesce(l.price <= r.max_price, false))
-    AND (NOT coalesce(r.dealer_only, false) OR coalesce(l.is_dealer <> 0, false)))
+    {_SQL_PASSES})
 """
 
 SEARCH_MATCHES_SQL = f"WITH {_SQL_SEARCH_PAIRS.strip()}\nSELECT DISTINCT request_id, id FROM pairs"
@@ -731,3 +771,56 @@ WITH {_SQL_SEARCH_PAIRS.strip()}
 SELECT request_id, rooms, count(*)::BIGINT AS count, {_sql_round_whole('avg(price)')} AS avg_price
 FROM pairs WHERE rooms IS NOT NULL GROUP BY request_id, rooms
 """
+
+SEARCH_ALERTS_SQL = f"""
+WITH landed AS (
+  SELECT * FROM listing_batches b WHERE id <> '' AND NOT EXISTS (SELECT 1 FROM listing_rows r WHERE r.id = b.id)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY as_of, run_id, page_no DESC, card_pos DESC) = 1)
+SELECT r.request_id, l.id, l.run_id, l.as_of AS landed_at, l.url, l.price
+FROM (SELECT DISTINCT * FROM search_requests) r JOIN landed l ON l.as_of > r.requested_at AND {_SQL_PASSES}
+"""
+
+MONTHLY_MARKET_REPORT_SQL = """
+WITH cards AS (SELECT *, CAST(date_trunc('month', as_of) AS DATE) AS month FROM listing_batches),
+last AS (
+  SELECT * FROM cards
+  QUALIFY row_number() OVER (PARTITION BY month, id ORDER BY as_of DESC, run_id DESC, page_no DESC, card_pos DESC) = 1),
+firsts AS (SELECT id, min(month) AS first_month FROM cards GROUP BY id),
+report AS (
+  SELECT month, district, currency, price_period, count(*) AS listings,
+         count(*) FILTER (WHERE month = first_month) AS new_listings, count(price) AS priced,
+         median(price)::DOUBLE AS median_price
+  FROM last JOIN firsts USING (id) GROUP BY ALL)
+SELECT r.month, r.district, r.currency, r.price_period, r.listings, r.new_listings, r.priced, r.median_price,
+       p.median_price AS previous_median
+FROM report r LEFT JOIN report p ON p.month = r.month - INTERVAL 1 MONTH AND p.district IS NOT DISTINCT FROM r.district
+  AND p.currency IS NOT DISTINCT FROM r.currency AND p.price_period IS NOT DISTINCT FROM r.price_period
+"""
+
+UNIFY_DISTRICTS_SQL = r"""
+WITH counted AS (SELECT district, count(*) AS listings FROM listing_rows WHERE district IS NOT NULL GROUP BY district),
+plain AS (
+  SELECT *, regexp_replace(lower(strip_accents(district)), '[^\p{L}\p{Nd}]', '', 'g') AS letters FROM counted),
+known AS (SELECT district, listings, CASE WHEN letters = '' THEN ' ' || district ELSE letters END AS plain FROM plain)
+SELECT district, first_value(district) OVER (PARTITION BY plain ORDER BY listings DESC, district) AS name, listings,
+       (sum(listings) OVER (PARTITION BY plain))::BIGINT AS district_listings
+FROM known
+"""
+
+_SQL_WORDS = "list_transform(regexp_extract_all({}, '[\\p{{L}}\\p{{Nd}}]+'), lambda w: lower(w))"
+_SQL_TEXT = " || chr(10) || ".join(f"coalesce({c}, '')" for c in ("title", "description", "district", "address"))
+
+RELEVANT_LISTINGS_SQL = f"""
+WITH texts AS (SELECT id, {_SQL_WORDS.format(_SQL_TEXT)} AS words FROM listing_rows),
+sizes AS (SELECT count(*) AS total, avg(len(words)) AS mean FROM texts),
+found AS (SELECT id, length, word, count(*) AS times
+          FROM (SELECT id, len(words) AS length, unnest(words) AS word FROM texts) GROUP BY ALL),
+held AS (SELECT word, count(*) AS held FROM found GROUP BY word),
+asked AS (SELECT DISTINCT request_id, unnest({_SQL_WORDS.format("question")}) AS word FROM ask_requests),
+scores AS (
+  SELECT request_id, id,
+         round(sum(ln(1 + (total - held + 0.5) / (held + 0.5)) * 2.2 * times / (times + 0.3 + 0.9 * length / mean)), 6) AS score
+  FROM asked JOIN found USING (word) JOIN held USING (word), sizes GROUP BY request_id, id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, id) AS rank FROM scores)
+SELECT request_id, rank, id, score, rank <= 20 AS shown FROM ranked WHERE rank <= 50
+"""

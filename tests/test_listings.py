@@ -296,3 +296,11 @@ def test_one_write_of_all_runs_reports_each(spark):
     assert sum(r["stored"] for r in got.values()) == ids
     counts = {r["run_id"]: (r["inserted"], r["updated"]) for r in jobs.upsert_counts(spark, root).collect()}
     assert {k: (r["inserted"], r["updated"]) for k, r in got.items()} == counts
+
+
+def test_only_arrays_of_strings_are_good_json(spark):
+    from rentscope.functions.json import is_string_array_json
+
+    good, bad = ["[]", '["a"]', '["a", ""]'], ['["a", null]', "[null]", "[1]", '["a", 1]', "{}", "x", "", '["a"']
+    rows = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    assert [r[0] for r in rows.select(is_string_array_json(F.col("text"))).collect()] == [True] * len(good) + [False] * len(bad)

@@ -41,6 +41,10 @@ CASES = {
     "market_stats": (jobs.market_stats, jobs.MARKET_STATS_SQL),
     "stats_by_district": (jobs.stats_by_district, jobs.STATS_BY_DISTRICT_SQL),
     "stats_by_rooms": (jobs.stats_by_rooms, jobs.STATS_BY_ROOMS_SQL),
+    "search_alerts": (jobs.search_alerts, jobs.SEARCH_ALERTS_SQL),
+    "monthly_market_report": (jobs.monthly_market_report, jobs.MONTHLY_MARKET_REPORT_SQL),
+    "unify_districts": (jobs.unify_districts, jobs.UNIFY_DISTRICTS_SQL),
+    "relevant_listings": (jobs.relevant_listings, jobs.RELEVANT_LISTINGS_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
