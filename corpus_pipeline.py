@@ -45,8 +45,9 @@ def drop_toxic_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each class of near duplicates, the document with the smallest doc_id; of repeated rows, one."""
     copies = similar_documents(docs).where("doc_id != class_id").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("text_hash", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = kept.select("doc_id", F.xxhash64("text").alias("text"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["doc_id", "text"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,8 +55,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A character that a cut splits goes too; n_chars is counted anew.
     """
-    cut = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    # Names of their own keep the documents' columns apart from the results of the step.
+    own = {c: f"own_{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    cut = remove_repeats(docs.select("doc_id", "text", *(F.col(f"`{c}`").alias(name) for c, name in own.items())), whole_characters=True)
+    text = F.col("kept").cast("string")
+    anew = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return cut.select(*((anew[c] if c in anew else F.col(own[c])).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
