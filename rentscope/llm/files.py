@@ -11,6 +11,7 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow import dataset, fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rentscope.storage import job_dir
 
@@ -26,6 +27,19 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sample_rows(rows: DataFrame, most: int) -> DataFrame:
+    """Up to `most` rows, those whose doc_ids have the least hashes.
+
+    Rows beyond a bound that leaves slightly more than wanted are dropped where they are, so that tasks
+    together send on about `most` rows, however many tasks there are.
+    """
+    total, order = rows.count(), F.xxhash64("doc_id")
+    if total > most:
+        share = min(1.0, (most + 10 * most**0.5) / total)
+        rows = rows.where(order <= int((share - 0.5) * (2**64 - 2**11)))
+    return rows.orderBy(order, *rows.columns).limit(most)
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else os.path.abspath(path))
 

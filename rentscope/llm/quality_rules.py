@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.files import store
+from rentscope.llm.files import sample_rows, store
 from rentscope.llm.spans import BLANK, hash_spans, mix, prefix_sums, slices, text_bytes, words
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_capitals", "n_marks")
@@ -182,7 +182,7 @@ def fit_rules(statistics: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
     """Rules for documents labelled quality 0, from at most `rows` labelled documents."""
     ratios = [(F.col(a) / F.greatest(F.col(b), F.lit(1))).alias(name) for name, (a, b) in FEATURES.items()]
     known = labels.where("quality is not null and doc_id is not null").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
-    sample = statistics.join(known, "doc_id").select("doc_id", "quality", *ratios).orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows).collect()
+    sample = sample_rows(statistics.join(known, "doc_id").select("doc_id", "quality", *ratios), rows).collect()
     table = {name: np.array([row[name] for row in sample], float) for name in FEATURES}
     return learn_rules(table, np.array([row["quality"] == 0 for row in sample], bool))
 

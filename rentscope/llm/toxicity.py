@@ -15,13 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.llm.files import sample_rows, store
 from rentscope.llm.spans import hash_spans, prefix_sums, runs, slices, text_bytes
 
 #: Labelled documents that the classifier is fitted on, at most.
 EXAMPLES = 20_000
-#: Terms that documents are compared by, at most; the most frequent in toxic examples stay.
-TERMS = 5_000
-#: A telling term is in this share of toxic examples at least, and this much rarer in clean ones.
+#: Documents are compared by telling terms. Such a term is in this share of toxic examples at least, and this much rarer in clean ones.
 LEAST_SHARE, LEAST_ODDS = 0.005, 10
 #: Least chi-squared statistic, so that rare terms don't pass by chance.
 LEAST_SURPRISE = 20
@@ -48,20 +47,13 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Examples:
     """Labelled vectors in an inverted index whose blocks know their greatest weight per term."""
 
-    def __init__(self, doc_ids: np.ndarray, toxic: np.ndarray, text: np.ndarray, terms: np.ndarray, counts: np.ndarray):
+    def __init__(self, doc_ids: np.ndarray, toxic: np.ndarray, terms: np.ndarray, held: np.ndarray, text: np.ndarray, found: np.ndarray, counts: np.ndarray):
+        """`held` is the number of examples with each of the telling `terms`; `text`, `found` and `counts` say which example has which term how often."""
         total, bad = len(doc_ids), int(toxic.sum())
-        known, term = np.unique(terms, return_inverse=True)
-        held = np.bincount(term, minlength=len(known))
-        held_bad = np.bincount(term[toxic[text]], minlength=len(known))
-        # How much more often toxic examples have the term than clean ones do.
-        odds = (held_bad / max(1, bad)) / ((held - held_bad + 1) / max(1, total - bad))
-        expected = held * bad / max(1, total)
-        surprise = (held_bad - expected) ** 2 / np.maximum(expected * (1 - bad / max(1, total)), 1e-9)
-        telling = np.flatnonzero((held_bad >= max(3, LEAST_SHARE * bad)) & (odds >= LEAST_ODDS) & (surprise >= LEAST_SURPRISE))
-        telling = np.sort(telling[np.argsort(-held_bad[telling], kind="stable")][:TERMS])
-        self.terms, self.idf = known[telling], np.log((1 + total) / (1 + held[telling])) + 1
-
-        row, term, weight = self.vectors(text, terms, counts)
+        order = np.argsort(terms)
+        self.terms, self.idf = terms[order], np.log((1 + total) / (1 + held[order])) + 1
+
+        row, term, weight = self.vectors(text, found, counts)
         filled, row = np.unique(row, return_inverse=True)
         without = np.setdiff1d(np.arange(total), filled)
         self.rate_without = (toxic[without].sum() + bad / max(1, total)) / (len(without) + 1) if total else 0.5
@@ -147,32 +139,49 @@ def monotone_curve(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np
     return at / size, (bad + 0.5) / (size + 1)
 
 
+def _telling(held: str, bad: str, examples: int, toxic: int) -> Column:
+    """Whether a term that `held` examples have, `bad` of them toxic, sets toxic and clean ones apart."""
+    held, bad = F.col(held), F.col(bad)
+    rate = toxic / max(1, examples)
+    odds = (bad / max(1, toxic)) / ((held - bad + 1) / max(1, examples - toxic))
+    surprise = F.pow(bad - held * rate, F.lit(2)) / F.greatest(held * rate * (1 - rate), F.lit(1e-9))
+    return (bad >= max(3, LEAST_SHARE * toxic)) & (odds >= LEAST_ODDS) & (surprise >= LEAST_SURPRISE)
+
+
 def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examples:
     """Learn from at most `examples` labelled documents, chosen by a hash of doc_id.
 
-    Labels whose document is not in `docs` take no places. Labels without a value are left out; a document labelled twice counts as toxic if once so.
+    Labels whose document is not in `docs` take no places. Labels without a value are left out; a document
+    labelled twice counts as toxic if once so. Telling terms are found where the examples are, and
+    only they come to the driver.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
-    present = known.join(docs.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+    chosen = sample_rows(known.join(docs.select(F.col("doc_id").cast("long")), "doc_id", "left_semi"), examples)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 text, terms, counts = term_counts(part.column("text"))
-                ends = np.searchsorted(text, np.arange(len(part) + 1)).tolist()
-                spans = list(zip(ends[:-1], ends[1:], strict=True))
-                packed = [pa.array([values[i:j].tobytes() for i, j in spans], pa.binary()) for values in (terms, counts.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("toxic"), *packed], ["doc_id", "toxic", "terms", "counts"])
+                ends = pa.array(np.searchsorted(text, np.arange(len(part) + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(values.view(np.int64))) for values in (terms, counts)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("toxic"), *lists], ["doc_id", "toxic", "terms", "counts"])
 
     # At most `examples` rows of two numbers: small enough to send to every executor.
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
-    found = rows.mapInArrow(count, "doc_id long, toxic int, terms binary, counts binary").orderBy("doc_id", "terms").toArrow()
-    terms = [np.frombuffer(t, np.uint64) for t in found.column("terms").to_pylist()]
-    counts = [np.frombuffer(c, np.int32) for c in found.column("counts").to_pylist()]
-    text = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-    join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
-    return Examples(found.column("doc_id").to_numpy(), found.column("toxic").to_numpy() > 0, text, join(terms, np.uint64), join(counts, np.int32))
+    found = store(rows.mapInArrow(count, "doc_id long, toxic int, terms array<long>, counts array<long>").withColumn("example", F.monotonically_increasing_id()), "examples")
+    total, toxic = found.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    held = found.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("held"), F.sum("toxic").alias("bad"))
+    # Each is in a certain share of all toxic examples, so their number doesn't grow with the corpus.
+    telling = held.where(_telling("held", "bad", total, toxic)).select("term", "held").toArrow()
+    wanted = held.sparkSession.createDataFrame(telling.select(["term"]))
+    entries = found.select("example", F.inline(F.arrays_zip(F.col("terms").alias("term"), F.col("counts").alias("count"))))
+    entries = entries.join(F.broadcast(wanted), "term").toArrow()
+    shown = found.select("example", "doc_id", "toxic").orderBy("doc_id", F.xxhash64("terms"), "example").toArrow()
+
+    column = lambda table, name: table.column(name).to_numpy()
+    place = np.argsort(column(shown, "example"))
+    text = place[np.searchsorted(column(shown, "example")[place], column(entries, "example"))]
+    return Examples(column(shown, "doc_id"), column(shown, "toxic") > 0, column(telling, "term").view(np.uint64), column(telling, "held"), text, column(entries, "term").view(np.uint64), column(entries, "count"))
 
 
 def held_out() -> Column:

@@ -282,11 +282,14 @@ def test_forgotten_words_are_learned_again(monkeypatch, texts):
 def test_pipeline_stages_keep_columns(spark, docs, tmp_path):
     import corpus_pipeline
 
-    wide = docs.select("doc_id", "text", "lang", F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"))
+    # Columns that operators use for results of their own must come through unchanged.
+    clashing = [F.lit("own").alias(c) for c in ("text_hash", "kept", "n_removed", "predicted", "class_id")]
+    wide = docs.select("doc_id", "text", "lang", F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"), *clashing)
     spark.createDataFrame([(1, 1, 0), (2, None, None)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     for name, stage in corpus_pipeline.STAGES:
         kept = store(stage(spark, wide, str(tmp_path)), "stage")
         if name != "packing":
             assert kept.columns == wide.columns and 0 < kept.count() <= wide.count()
+            assert kept.where("text_hash = 'own' and kept = 'own' and n_removed = 'own' and predicted = 'own' and class_id = 'own'").count() == kept.count()
             wide = kept
     assert kept.count() >= wide.count()
