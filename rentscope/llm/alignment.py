@@ -11,8 +11,10 @@ as long as the vocabulary. Only other pairs of ids are shuffled, added up within
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +27,21 @@ from tokenizers import Tokenizer
 
 from rentscope.llm.files import store
 from rentscope.llm.sentencepieces import SPACE, piece_encoder
-from rentscope.llm.spans import slices, text_bytes
+from rentscope.llm.spans import give_back_memory, slices, text_bytes
 
 #: Bytes of text in one part of the corpus, about.
-PART_BYTES = 1 << 23
+PART_BYTES = 1 << 22
+#: Stretches that are encoded at once, which bounds the memory for tokens.
+TOGETHER = 5_000
 
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
-#: Rows of three kinds. Documents: doc_id and the numbers of their stretches. Tables of a part's
-#: stretches: groups, sizes and links, with the pairs of ids that links refer to. Links between
-#: equal tokens: A's ids (pairs) and how often each was linked (times), without a part.
+#: Rows of three kinds. Documents: doc_id, sizes, groups and the numbers of their stretches. Tables of a
+#: part: all links of its stretches, and the pairs of ids that links refer to. Links between equal
+#: tokens: A's ids (pairs) and how often each was linked (times), without a part.
 _ENCODED = pa.schema({
-    "part": pa.int64(), "doc_id": pa.int64(), "stretches": pa.binary(),
-    "groups": pa.list_(pa.string()), "n_a": _INTS, "n_b": _INTS, "n_groups": _INTS, "n_links": _INTS,
-    "links": _INTS, "pairs": _LONGS, "times": _LONGS,
+    "part": pa.int64(), "doc_id": pa.int64(), "stretches": pa.binary(), "groups": pa.string(),
+    "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(),
+    "links_of": _INTS, "links": _INTS, "pairs": _LONGS, "times": _LONGS,
 })
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 _ALIGNED = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(COUNTS, pa.int64()), "groups": pa.string()})
@@ -63,32 +67,40 @@ class Aligner:
         self.bytes_a = [bytes(map(byte_of.get, self.a.id_to_token(i))) if set(self.a.id_to_token(i)) <= byte_of.keys() else b"" for i in range(self.a.get_vocab_size())]
         single = {int(i): bytes([byte]) for byte, i in enumerate(self.b.bytes)}
         self.bytes_b = [single.get(i, b"" if lib.is_control(i) or lib.is_unknown(i) else lib.id_to_piece(i).replace(SPACE, " ").encode()) for i in range(lib.get_piece_size())]
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, known)), np.int64) for known in (self.bytes_a, self.bytes_b))
+        self.names = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
         # Where a byte is also a piece, the model uses the piece.
         known = {self.bytes_b[i]: i for i in sorted(range(len(self.bytes_b)), key=lambda i: i not in single)}
         self.same = np.array([known.get(token, -1) if token else -1 for token in self.bytes_a])
 
-    def align(self, stretches: list[str]) -> dict[str, np.ndarray | list[str]]:
+    def align(self, stretches: list[str]) -> dict[str, np.ndarray]:
         """Groups and sizes of each stretch, and the links (a, b, stretch) between overlapping tokens.
 
         `lost` marks stretches whose bytes one side doesn't give back; they have no tokens.
         """
+        found = [self._align(stretches[at : at + TOGETHER]) for at in range(0, len(stretches), TOGETHER)] or [self._align([])]
+        for number, part in enumerate(found):
+            part["stretch"] += number * TOGETHER
+        return {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+
+    def _align(self, stretches: list[str]) -> dict[str, np.ndarray]:
         count = len(stretches)
         ids_a = [code.ids for code in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
         ids_b = [np.frombuffer(ids, "<u4").tolist() for _, ids in self.b.learn(stretches)]
         lost = np.zeros(count, bool)
-        for n, (text, a, b) in enumerate(zip(stretches, ids_a, ids_b, strict=True)):
-            data = text.encode()
-            if b"".join(map(self.bytes_a.__getitem__, a)) != data or b"".join(map(self.bytes_b.__getitem__, b)) != data:
-                lost[n], ids_a[n], ids_b[n] = True, [], []
+        for ids, known in ((ids_a, self.bytes_a), (ids_b, self.bytes_b)):
+            given = [b"".join(map(known.__getitem__, one)) for one in ids]
+            lost |= np.array([data != text.encode() for data, text in zip(given, stretches, strict=True)], bool)
+        for n in np.flatnonzero(lost).tolist():
+            ids_a[n], ids_b[n] = [], []
 
-        def lay_out(ids: list[list[int]], known: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def lay_out(ids: list[list[int]], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             """All ids, where each token ends in the joined text, and its stretch."""
-            flat = np.array([i for one in ids for i in one], np.int64)
-            ends = np.cumsum(np.array([len(known[i]) for i in flat.tolist()], np.int64))
-            return flat, ends, np.repeat(np.arange(count), list(map(len, ids)))
+            flat = np.fromiter(chain.from_iterable(ids), np.int64)
+            return flat, np.cumsum(sizes[flat]), np.repeat(np.arange(count), list(map(len, ids)))
 
-        a, ends_a, owner_a = lay_out(ids_a, self.bytes_a)
-        b, ends_b, owner_b = lay_out(ids_b, self.bytes_b)
+        a, ends_a, owner_a = lay_out(ids_a, self.sizes_a)
+        b, ends_b, owner_b = lay_out(ids_b, self.sizes_b)
         # The tokens of B that overlap one of A follow each other.
         first = np.searchsorted(ends_b, np.concatenate(([0], ends_a[:-1]))[: len(a)], side="right")
         times = np.searchsorted(ends_b, ends_a) + 1 - first
@@ -97,12 +109,12 @@ class Aligner:
 
         both = np.intersect1d(ends_a, ends_b)
         cuts_a, cuts_b = ([0, *(np.searchsorted(ends, both) + 1).tolist()] for ends in (ends_a, ends_b))
-        names_a, names_b = (list(map(str, ids.tolist())) for ids in (a, b))
+        names_a, names_b = (list(map(self.names.__getitem__, ids.tolist())) for ids in (a, b))
         groups = [",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:], strict=False)]
         owner = owner_a[np.array(cuts_a[1:], np.int64) - 1]
         cuts = np.searchsorted(owner, np.arange(count + 1)).tolist()
         sizes = {name: np.bincount(of, minlength=count) for name, of in (("n_a", owner_a), ("n_b", owner_b), ("n_groups", owner), ("n_links", owner_a[link_a]))}
-        return {"lost": lost, "groups": [";".join(groups[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)], **sizes, "a": a[link_a], "b": b[link_b], "stretch": owner_a[link_a]}
+        return {"lost": lost, "groups": np.array([";".join(groups[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)], object), **sizes, "a": a[link_a], "b": b[link_b], "stretch": owner_a[link_a]}
 
 
 @lru_cache(maxsize=1)
@@ -145,7 +157,21 @@ def _rows(count: int, **columns: object) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(count, f.type) for f in _ENCODED], schema=_ENCODED)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[pa.RecordBatch]:
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all first bytes before all second ones, which leaves long runs of zeros to compress."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0]
+
+
+def _per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of the values between each two starts."""
+    return np.diff(np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[starts])
+
+
+def _encode(batches: Iterator[pa.RecordBatch], aligner: Aligner, digests: bool) -> Iterator[pa.RecordBatch]:
     """Rows of _ENCODED for the documents of one task."""
     equal = np.zeros(len(aligner.same), np.int64)
     for number, docs in enumerate(_parts(batches)):
@@ -154,8 +180,9 @@ def _encode(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[pa.
         found = aligner.align(stretches)
         usable = np.ones(len(docs), bool)
         usable[np.searchsorted(starts, np.flatnonzero(found["lost"][which]), side="right") - 1] = False
-        which = which.astype(np.uint32)
-        used = np.bincount(which[np.repeat(usable, np.diff(starts))], minlength=len(stretches))
+        which = which[np.repeat(usable, np.diff(starts))]
+        starts = np.concatenate(([0], np.cumsum(np.diff(starts) * usable)))
+        used = np.bincount(which, minlength=len(stretches))
 
         a, b, weight = found["a"], found["b"], used[found["stretch"]]
         direct = aligner.same[a] == b
@@ -165,18 +192,24 @@ def _encode(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[pa.
         links[~direct] = place
         times = np.bincount(place, weight[~direct], len(pairs)).astype(np.int64)
 
-        numbers = [which[i:j].tobytes() if fine else b"" for i, j, fine in zip(starts.tolist(), starts[1:].tolist(), usable.tolist(), strict=False)]
-        yield _rows(len(docs), part=np.full(len(docs), part), doc_id=docs.column("doc_id"), stretches=numbers)
-        yield _rows(1, part=[part], groups=[found["groups"]], links=[links], pairs=[pairs], times=[times], **{name: [found[name]] for name in COUNTS[:4]})
+        groups = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found["groups"], pa.large_string()).take(pa.array(which)))
+        groups = pc.binary_join(groups, pa.scalar(";", pa.large_string()))
+        if digests:
+            groups = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups.to_pylist()]
+        numbers = [_packed(which[i:j]) for i, j in zip(starts.tolist(), starts[1:].tolist(), strict=False)]
+        sizes = {name: _per_text(found[name][which], starts) for name in COUNTS[:4]}
+        yield _rows(len(docs), part=np.full(len(docs), part), doc_id=docs.column("doc_id"), stretches=numbers, groups=groups, **sizes)
+        yield _rows(1, part=[part], links_of=[found["n_links"]], links=[links], pairs=[pairs], times=[times])
+        del found, groups, numbers, stretches
+        give_back_memory()
     yield _rows(1, pairs=[np.flatnonzero(equal)], times=[equal[equal > 0]])
 
 
 def _describe(rows: pa.Table, totals: pa.Table, equal: np.ndarray, best: np.ndarray, same: np.ndarray) -> pa.Table:
     """Counts and groups of a part's documents, once the counts of all its pairs are known."""
     docs = rows.filter(pc.is_valid(rows.column("stretches"))).combine_chunks()
-    table = rows.filter(pc.is_valid(rows.column("groups"))).combine_chunks()
-    sizes = {name: table.column(name).combine_chunks().flatten().to_numpy() for name in COUNTS[:4]}
-    links, pairs = (table.column(name).combine_chunks().flatten().to_numpy() for name in ("links", "pairs"))
+    table = rows.filter(pc.is_valid(rows.column("links")))
+    links_of, links, pairs = (table.column(name).combine_chunks().flatten().to_numpy() for name in ("links_of", "links", "pairs"))
     total = np.zeros(len(pairs), np.int64)
     total[totals.column("place").to_numpy()] = totals.column("total").to_numpy()
 
@@ -184,19 +217,15 @@ def _describe(rows: pa.Table, totals: pa.Table, equal: np.ndarray, best: np.ndar
     count, b = np.zeros(len(links), np.int64), np.zeros(len(links), np.int64)
     count[direct], b[direct] = equal[-1 - links[direct]], same[-1 - links[direct]]
     count[~direct], b[~direct] = total[links[~direct]], pairs[links[~direct]] & 0xFFFFFFFF
-    ends = np.concatenate(([0], np.cumsum(sizes["n_links"])))
-    for name, values in (("n_best", count == best[b]), ("count_sum", count)):
-        sizes[name] = np.diff(np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[ends])
-
-    data, offsets = text_bytes(docs.column("stretches").combine_chunks())
-    which, starts = data.view("<u4"), offsets // 4
-    out = {name: np.diff(np.concatenate(([0], np.cumsum(sizes[name][which], dtype=np.int64)))[starts]) for name in COUNTS}
-    groups = table.column("groups").combine_chunks().flatten().cast(pa.large_string()).take(pa.array(which))
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), groups), pa.scalar(";", pa.large_string()))
-    return pa.table([docs.column("doc_id"), *out.values(), joined.cast(pa.string())], schema=_ALIGNED)
+    ends = np.concatenate(([0], np.cumsum(links_of)))
+    which = [_unpacked(data) for data in docs.column("stretches").to_pylist()]
+    starts = np.concatenate(([0], np.cumsum(list(map(len, which))))).astype(np.int64)
+    which = np.concatenate(which)
+    sums = [_per_text(_per_text(values, ends)[which], starts) for values in (count == best[b], count)]
+    return pa.table([docs.column("doc_id"), *(docs.column(c) for c in COUNTS[:4]), *sums, docs.column("groups")], schema=_ALIGNED)
 
 
-def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str, digests: bool = False) -> DataFrame:
     """doc_id, COUNTS and groups of every text under the tokenizers in the files `byte_bpe` (A) and `pieces` (B).
 
     A encodes the text after a space; B adds that space itself. Groups are the smallest runs of
@@ -204,11 +233,12 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     where their bytes overlap, and a pair of ids counts how many links of the corpus have it.
     n_best tells how many of a text's links have the greatest count of their B id, count_sum adds up
     the counts of all its links. Texts that are missing, empty, or not given back byte for byte have no
-    tokens: zeros and an empty string. Repeated rows are texts of their own.
+    tokens: zeros and an empty string. Repeated rows are texts of their own. With `digests`, groups has
+    the SHA-256 of each written form instead, which takes far less room.
     """
     same = _aligner(byte_bpe, pieces).same
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    encoded = store(rows.mapInArrow(lambda batches: _encode(batches, _aligner(byte_bpe, pieces)), from_arrow_schema(_ENCODED)), "aligned-parts")
+    encoded = store(rows.mapInArrow(lambda batches: _encode(batches, _aligner(byte_bpe, pieces), digests), from_arrow_schema(_ENCODED)), "aligned-parts")
 
     # Both results have at most one row for each id of a vocabulary.
     counted = encoded.select("part", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "pair")).select("part", "place", "pair.*")

@@ -137,5 +137,5 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers match in every document, with a digest of the matching groups."""
     files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    aligned = align_tokens(_table(spark, tables_dir, "documents"), *files)
-    return aligned.select("doc_id", *COUNTS, F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+    aligned = align_tokens(_table(spark, tables_dir, "documents"), *files, digests=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

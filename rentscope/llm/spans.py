@@ -7,6 +7,7 @@ prefix sums, and finished with a bit mixer.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
+_LIBC = ctypes.CDLL(None)
+
 #: Space, tab, line feed, vertical tab, form feed and carriage return part words.
 BLANK = np.zeros(256, bool)
 BLANK[[32, 9, 10, 11, 12, 13]] = True
@@ -70,8 +73,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Spark keeps Python workers, with all they hold, for later stages."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_LIBC, "malloc_trim"):
+        _LIBC.malloc_trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about `size` bytes of text each; a longer text stands alone."""
+    give_back_memory()
     lengths = np.diff(text_bytes(batch.column(column))[1])
     begin, held = 0, 0
     for row, length in enumerate(lengths.tolist()):

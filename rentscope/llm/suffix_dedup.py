@@ -25,7 +25,7 @@ PIECE = 20
 #: Bytes of text that one group of documents has, about; a group is held in memory.
 PART_BYTES = 1 << 23
 #: Groups of stretches for each group of documents. A window takes about 100 bytes while it is sorted.
-BUCKETS = 4
+BUCKETS = 8
 #: Windows whose key stands in more places than this are dealt one by one, by their own hash.
 #: That many places have about a million windows, which one task sorts in some 100 MB.
 CROWDED = 20_000

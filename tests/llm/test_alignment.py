@@ -1,5 +1,6 @@
 """Token alignment on small texts made for the tests, against the libraries and a comparison of all tokens."""
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -54,7 +55,10 @@ def test_alignment_equals_a_comparison_of_all_tokens(spark, monkeypatch, part_by
     texts += [None, "", " ", "  two", "end ", "<|endoftext|> <s> </s>", "a ▁ mark that is lost", "\x00 zero", "🙂 face", texts[0], texts[0]]
     docs = spark.createDataFrame([(i if i else None, t, 1, "x") for i, t in enumerate(texts)], "doc_id long, text string, part int, groups string")
     got = alignment.align_tokens(docs.repartition(3), A, B).collect()
-    assert sorted(((r["doc_id"] or 0), *tuple(r)[1:]) for r in got) == [(i, *row) for i, row in enumerate(plain(texts))]
+    want = [(i, *row) for i, row in enumerate(plain(texts))]
+    assert sorted(((r["doc_id"] or 0), *tuple(r)[1:]) for r in got) == want
+    short = alignment.align_tokens(docs, A, B, digests=True).collect()
+    assert sorted(r["groups"] for r in short) == sorted(hashlib.sha256(w[-1].encode()).hexdigest() if w[-1] else "" for w in want)
 
 
 def test_an_empty_table_has_no_tokens(spark):
