@@ -12,6 +12,7 @@ as long as the vocabulary. Only other pairs of ids are shuffled, added up within
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -80,7 +81,7 @@ class Aligner:
         """
         found = [self._align(stretches[at : at + TOGETHER]) for at in range(0, len(stretches), TOGETHER)] or [self._align([])]
         for number, part in enumerate(found):
-            part["stretch"] += number * TOGETHER
+            part["stretch"] += np.int32(number * TOGETHER)
         return {name: np.concatenate([part[name] for part in found]) for name in found[0]}
 
     def _align(self, stretches: list[str]) -> dict[str, np.ndarray]:
@@ -114,11 +115,13 @@ class Aligner:
         owner = owner_a[np.array(cuts_a[1:], np.int64) - 1]
         cuts = np.searchsorted(owner, np.arange(count + 1)).tolist()
         sizes = {name: np.bincount(of, minlength=count) for name, of in (("n_a", owner_a), ("n_b", owner_b), ("n_groups", owner), ("n_links", owner_a[link_a]))}
-        return {"lost": lost, "groups": np.array([";".join(groups[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)], object), **sizes, "a": a[link_a], "b": b[link_b], "stretch": owner_a[link_a]}
+        return {"lost": lost, "groups": np.array([";".join(groups[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)], object), **sizes, "a": a[link_a].astype(np.int32), "b": b[link_b].astype(np.int32), "stretch": owner_a[link_a].astype(np.int32)}
 
 
 @lru_cache(maxsize=1)
 def _aligner(byte_bpe: str, pieces: str) -> Aligner:
+    """The worker's own tokenizers, on the one core that Spark gives each task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Aligner(byte_bpe, pieces)
 
 
@@ -141,14 +144,14 @@ def _cut(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with about PART_BYTES of text at a time."""
+    """Rows of PART_BYTES at a time, or a single row that is longer."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         for part in slices(batch, size=PART_BYTES):
-            held.append(part)
-            if sum(p.nbytes for p in held) >= PART_BYTES:
+            if held and sum(p.nbytes for p in held) + part.nbytes > PART_BYTES:
                 yield pa.concat_batches(held)
                 held = []
+            held.append(part)
     if held:
         yield pa.concat_batches(held)
 
@@ -187,15 +190,13 @@ def _encode(batches: Iterator[pa.RecordBatch], aligner: Aligner, digests: bool)
         a, b, weight = found["a"], found["b"], used[found["stretch"]]
         direct = aligner.same[a] == b
         equal += np.bincount(a[direct], weight[direct], len(equal)).astype(np.int64)
-        pairs, place = np.unique(a[~direct] << 32 | b[~direct], return_inverse=True)
+        pairs, place = np.unique(a[~direct].astype(np.int64) << 32 | b[~direct], return_inverse=True)
         links = -1 - a
         links[~direct] = place
         times = np.bincount(place, weight[~direct], len(pairs)).astype(np.int64)
 
-        groups = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found["groups"], pa.large_string()).take(pa.array(which)))
-        groups = pc.binary_join(groups, pa.scalar(";", pa.large_string()))
-        if digests:
-            groups = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups.to_pylist()]
+        written = (";".join(found["groups"][which[i:j]]) for i, j in zip(starts.tolist(), starts[1:].tolist(), strict=False))
+        groups = [hashlib.sha256(text.encode()).hexdigest() if digests and text else text for text in written]
         numbers = [_packed(which[i:j]) for i, j in zip(starts.tolist(), starts[1:].tolist(), strict=False)]
         sizes = {name: _per_text(found[name][which], starts) for name in COUNTS[:4]}
         yield _rows(len(docs), part=np.full(len(docs), part), doc_id=docs.column("doc_id"), stretches=numbers, groups=groups, **sizes)

@@ -19,7 +19,7 @@ SLICE_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+_powers: dict[str, np.ndarray] = {}
 
 _LIBC = ctypes.CDLL(None)
 
@@ -29,12 +29,15 @@ BLANK[[32, 9, 10, 11, 12, 13]] = True
 
 
 def _power(kind: str, n: int) -> np.ndarray:
-    if len(_powers[kind]) < n:
-        size = max(n, SLICE_BYTES * 2)
-        steps = np.full(size, _BASE if kind == "up" else _INVERSE, np.uint64)
-        steps[0] = 1
-        _powers[kind] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[kind][:n]
+    """The first `n` powers; workers keep as many as a slice needs."""
+    if kind in _powers and n <= len(_powers[kind]):
+        return _powers[kind][:n]
+    steps = np.full(max(n, SLICE_BYTES + 1), _BASE if kind == "up" else _INVERSE, np.uint64)
+    steps[0] = 1
+    powers = np.cumprod(steps, out=steps)
+    if len(powers) == SLICE_BYTES + 1:
+        _powers[kind] = powers
+    return powers[:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
