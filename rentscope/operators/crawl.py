@@ -119,3 +119,22 @@ def pages_until_empty(pages: DataFrame, cards: DataFrame,
                          F.coalesce(F.col("stop_at"), F.col("last_page") + 1).cast("int").alias("stop_page"),
                          F.coalesce(F.col("bad_reason"), end).alias("reason"))
     return kept, stops
+
+
+def missing_detail_pages(cards: DataFrame, captures: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Listing pages that runs with detail pages wanted but never got, to be fetched again.
+
+    ``cards`` are the conforming cards of all runs. One row per run and card URL without a
+    successful capture in the run: how often it was tried, the last status (null if never
+    tried), and when another run last got the page.
+    """
+    got = F.coalesce(F.col("status") < 400, F.lit(False))
+    wanted = (cards.where("id != ''").select("run_id", "url").distinct()
+              .join(crawl_runs.where("fetch_details").select("run_id"), "run_id", "left_semi"))
+    tries = captures.groupBy("run_id", "url").agg(
+        F.count("*").alias("attempts"), F.bool_or(got).alias("got"),
+        F.max_by("status", F.struct("fetched_at", "capture_id")).alias("last_status"))
+    successes = captures.where(got).groupBy("url").agg(F.max("fetched_at").alias("last_success"))
+    missing = wanted.join(tries, ["run_id", "url"], "left").where("got is null or not got")
+    return missing.join(successes, "url", "left").select(
+        "run_id", "url", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "last_status", "last_success")

@@ -98,18 +98,20 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 CARD = ["run_id", "page_no", "card_pos"]
 
 
-def last_cards(batch: DataFrame, per: list[str], *facts: Column, order: tuple[str, ...] = ()) -> DataFrame:
+def last_cards(batch: DataFrame, per: list[str], *facts: Column, order: tuple[str, ...] = (),
+               card: list[str] = CARD) -> DataFrame:
     """The card with the greatest (run_id, page_no, card_pos) for each value of ``per``, with ``facts`` about the group.
 
-    Columns in ``order`` decide before the position does.
+    Columns in ``order`` decide before the position does. ``card`` names the columns of the
+    position, where more than run, page and place are needed to tell cards apart.
 
     Winners are found on narrow columns, where a hot id (a promoted listing seen on every
     page) is reduced before the shuffle. Their rows are then fetched by position, which
     spreads evenly, and copies of one card are dropped in place.
     """
-    last = batch.groupBy(*per).agg(F.max(F.struct(*order, *CARD)).alias("_last"), *facts).drop(*per)
-    position = [F.col(f"_last.{c}") for c in CARD]
-    return batch.join(last.select("*", *position).drop("_last"), CARD).dropDuplicates(CARD)
+    last = batch.groupBy(*per).agg(F.max(F.struct(*order, *card)).alias("_last"), *facts).drop(*per)
+    position = [F.col(f"_last.{c}") for c in card]
+    return batch.join(last.select("*", *position).drop("_last"), card).dropDuplicates(card)
 
 
 def latest_per_id(batch: DataFrame) -> DataFrame:

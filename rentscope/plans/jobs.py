@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from rentscope.functions.ranking import global_position
 from rentscope.marketplace import ATTRIBUTE_FIELDS
 from rentscope.operators import cards as cards_op
-from rentscope.operators import (alerts, crawl, details, districts, filters, history, listings, pricing, relevance,
-                                 reports, retrieval, search)
+from rentscope.operators import (alerts, crawl, details, districts, feeds, filters, history, listings, pricing,
+                                 relevance, reports, retrieval, search)
 from rentscope.plans import ingest, store
 from rentscope.schema import OUTPUT_COLUMNS, TABLE_OUTPUT_COLUMNS
 from rentscope.sources import captures as captures_src
@@ -205,8 +205,37 @@ def crawl_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return ingest.crawl_run_summary(crawl_runs, frames, read_listings(spark, root))
 
 
+def missing_detail_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Detail pages that each crawl run failed to get."""
+    meta = _captures(spark, root).drop("html")
+    return crawl.missing_detail_pages(_frames(spark, root).cards, meta, read_table(spark, root, "crawl_runs"))
+
+
+def merge_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """One listings table from own crawls and landed batches, written as a complete snapshot.
+
+    HTTP errors and rejected cards are written next to it.
+    """
+    out = job_dir(spark, "merged_feeds")
+    frames = _frames(spark, root, persist=True)
+    frames.http_errors.write.parquet(f"{out}/http_errors")
+    frames.rejects.write.parquet(f"{out}/rejects")
+    crawled = ingest.stored_runs_batch(frames.enriched, read_table(spark, root, "crawl_runs"))
+    merged = feeds.merge_feeds(read_listings(spark, root),
+                               {"batch": read_table(spark, root, "listing_batches"), "crawl": crawled})
+    path = listings_src.write_snapshot(merged, f"{out}/listings", 1)
+    return spark.read.parquet(path).select(*TABLE_OUTPUT_COLUMNS, "feed", "run_id")
+
+
 # ---- stored table and landed batches -----------------------------------------------
 
+def restore_lost_details(spark: SparkSession, root: str) -> DataFrame:
+    """The table after all landed runs, with the details that failed fetches wiped; written as a snapshot."""
+    repaired = feeds.restore_details(read_listings(spark, root), read_table(spark, root, "listing_batches"))
+    path = listings_src.write_snapshot(repaired, job_dir(spark, "restored_listings"), 1)
+    return spark.read.parquet(path).select(*TABLE_OUTPUT_COLUMNS, "details_run_id")
+
+
 def import_listing_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_listings(spark, root).select(*TABLE_OUTPUT_COLUMNS)
 
