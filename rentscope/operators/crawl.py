@@ -138,3 +138,21 @@ def missing_detail_pages(cards: DataFrame, captures: DataFrame, crawl_runs: Data
     missing = wanted.join(tries, ["run_id", "url"], "left").where("got is null or not got")
     return missing.join(successes, "url", "left").select(
         "run_id", "url", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "last_status", "last_success")
+
+
+def gone_listings(stored: DataFrame, cards: DataFrame, captures: DataFrame) -> DataFrame:
+    """Stored listings whose own page was answered with 404 or 410 after the last sign of life.
+
+    A listing is alive when its page is fetched with success, and when a category page shows its
+    card (``cards``: run_id, page_url, url). Other errors say nothing. last_seen is the last such
+    sign, null without any; gone_since is the first 404 or 410 after it.
+    """
+    fetched = captures.where("status < 400")
+    pages = fetched.groupBy("run_id", F.col("url").alias("page_url")).agg(F.max("fetched_at").alias("seen"))
+    shown = cards.join(pages, ["run_id", "page_url"]).select("url", "seen")
+    refused = captures.where("status in (404, 410)").select("url", "fetched_at")
+    alive = fetched.select("url", F.col("fetched_at").alias("seen")).union(shown)
+    last = alive.join(refused, "url", "left_semi").groupBy("url").agg(F.max("seen").alias("last_seen"))
+    gone = (refused.join(last, "url", "left").where("last_seen is null or fetched_at > last_seen")
+            .groupBy("url").agg(F.max("last_seen").alias("last_seen"), F.min("fetched_at").alias("gone_since")))
+    return stored.select("id", "url").join(gone, "url").select("id", "url", "last_seen", "gone_since")

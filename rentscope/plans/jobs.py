@@ -211,6 +211,16 @@ def missing_detail_pages(spark: SparkSession, root: str) -> DataFrame:
     return crawl.missing_detail_pages(_frames(spark, root).cards, meta, read_table(spark, root, "crawl_runs"))
 
 
+def gone_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Stored listings that are gone from the site; all others are written as a snapshot."""
+    out, stored = job_dir(spark, "live_listings"), read_listings(spark, root)
+    found = crawl.gone_listings(stored, _card_fields(spark, root), _captures(spark, root).drop("html"))
+    found.write.parquet(f"{out}/gone")
+    gone = spark.read.parquet(f"{out}/gone")
+    listings_src.write_snapshot(stored.join(gone, "id", "left_anti"), f"{out}/listings", 1)
+    return gone
+
+
 def merge_feeds(spark: SparkSession, root: str) -> DataFrame:
     """One listings table from own crawls and landed batches, written as a complete snapshot.
 

@@ -1,4 +1,4 @@
-"""Feeds merged into one table, restored details and missing pages, against plain one-by-one versions."""
+"""Feeds merged into one table, restored details, missing pages and gone listings, against plain one-by-one versions."""
 
 import datetime
 
@@ -86,3 +86,21 @@ def test_missing_detail_pages(spark):
     runs = spark.createDataFrame([(1, True), (2, True), (3, False)], "run_id long, fetch_details boolean")
     got = sorted(map(tuple, crawl.missing_detail_pages(cards, captures, runs).collect()))
     assert got == [(1, "/a", 3, 503, day[5]), (1, "/c", 0, None, None)]
+
+
+def test_gone_listings(spark):
+    day = [datetime.datetime(2024, 1, n) for n in range(1, 9)]
+    stored = spark.createDataFrame([(c, f"/{c}") for c in "abcdef"] + [("g", None)], "id string, url string")
+    cards = spark.createDataFrame([(1, "/list", "/a"), (2, "/list", "/b"), (1, "/list", "/d"), (2, "/lost", "/a")],
+                                  "run_id long, page_url string, url string")
+    captures = spark.createDataFrame(
+        [(1, "/list", 200, day[2]), (2, "/list", 200, day[5]),
+         (1, "/a", 404, day[1]), (1, "/a", 410, day[4]), (2, "/a", 404, day[6]),  # shown on day 3, gone since day 5
+         (1, "/b", 404, day[3]),  # shown again later
+         (1, "/c", 404, day[3]), (2, "/c", 404, day[1]),  # never seen
+         (1, "/d", 404, day[2]),  # at the same time as its card
+         (1, "/e", 200, day[0]), (2, "/e", 500, day[6]),  # another error
+         (1, "/f", 404, day[1]), (2, "/f", 200, day[2]), (None, None, 404, day[2])],
+        "run_id long, url string, status int, fetched_at timestamp_ntz")
+    got = sorted(map(tuple, crawl.gone_listings(stored, cards, captures).collect()))
+    assert got == [("a", "/a", day[2], day[4]), ("c", "/c", None, day[1])]
