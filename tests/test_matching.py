@@ -35,6 +35,25 @@ def _newest(rows):
     return sorted(rows, key=lambda r: (r["created_at"] is None, -(r["created_at"] or START).timestamp(), r["id"]))
 
 
+def test_few_listings_are_ranked_for_the_newest_page(many, asked):
+    _, searches = search.share_searches(asked.where("request_id = 1"))
+    found = search.worded_listings(searches, with_band(many))
+    searches = searches.withColumns({"first": F.lit(1), "last": F.lit(20)})
+    bands = ranked_bands(searches, found, search.BOUND_COLUMNS, search.bounds_condition())
+    assert found.join(bands.select("band"), "band").count() < 100 and bands.first()["total"] == 4000
+
+
+def test_pages_hold_the_right_ranks(many, asked):
+    got = search.search_listings(asked, many).collect()
+    rows = many.collect()
+    for request, passes, page, size in [(1, lambda r: True, 1, 20), (4, lambda r: True, 39, 100), (3, lambda r: r["district"] == "North" and r["price"] >= 200, 3, 100),
+                                        (2, lambda r: r["title"] == "Flat 3" and r["rooms"] == 1 and r["price"] <= 100 and r["is_dealer"], 2, 10)]:
+        want = _newest([r for r in rows if passes(r)])
+        mine = sorted((r["rank"], r["id"], r["total"]) for r in got if r["request_id"] == request)
+        assert mine == [(i + 1, want[i]["id"], len(want)) for i in range((page - 1) * size, min(page * size, len(want)))]
+    assert not [r for r in got if r["request_id"] in (5, 6)]
+
+
 def test_blocks_do_not_change_relevance(spark, many, monkeypatch):
     asked = spark.createDataFrame([(1, "a flat 3 in the NORTH"), (2, "north: flat 3, in a the"), (3, "zzz"), (4, None)], "request_id long, question string")
     whole = relevance.relevant_listings(asked, many).collect()
