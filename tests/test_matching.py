@@ -54,6 +54,15 @@ def test_pages_hold_the_right_ranks(many, asked):
     assert not [r for r in got if r["request_id"] in (5, 6)]
 
 
+def test_pairs_are_not_compared_with_each_other(many, asked):
+    def top(df):
+        return df._jdf.queryExecution().optimizedPlan().nodeName()
+
+    assert top(search.search_matches(asked, many)) != "Aggregate"
+    twice = many.union(many.where("id < '00003'"))
+    assert search.search_matches(asked, twice).count() == search.search_matches(asked, many).count()
+
+
 def test_blocks_do_not_change_relevance(spark, many, monkeypatch):
     asked = spark.createDataFrame([(1, "a flat 3 in the NORTH"), (2, "north: flat 3, in a the"), (3, "zzz"), (4, None)], "request_id long, question string")
     whole = relevance.relevant_listings(asked, many).collect()
