@@ -54,6 +54,12 @@ def test_pages_hold_the_right_ranks(many, asked):
     assert not [r for r in got if r["request_id"] in (5, 6)]
 
 
+def test_equal_listings_are_counted_as_one_row(many, asked):
+    _, searches = search.share_searches(asked)
+    found = search.worded_listings(searches, many)
+    assert alike(found.where("title is not null"), search.BOUND_COLUMNS).count() < found.count() / 50
+
+
 def test_pairs_are_not_compared_with_each_other(many, asked):
     def top(df):
         return df._jdf.queryExecution().optimizedPlan().nodeName()
