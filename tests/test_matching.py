@@ -69,6 +69,15 @@ def test_pairs_are_not_compared_with_each_other(many, asked):
     assert search.search_matches(asked, twice).count() == search.search_matches(asked, many).count()
 
 
+def test_questions_with_equal_filters_share_their_matches(spark, many):
+    asked = spark.createDataFrame([(i, START, "Anything?", '{"min_rooms": 2}') for i in range(30)] + [(99, START, "No?", '{"min_rooms": 9}')],
+                                  "request_id long, asked_at timestamp_ntz, question string, filter_text string")
+    searches, top = retrieval.newest_matches(retrieval.decode_filters(asked), many)
+    want = _newest([r for r in many.collect() if r["rooms"] == 2])[:50]
+    assert [r["id"] for r in top.orderBy("rank").collect()] == [r["id"] for r in want]
+    assert searches.join(top, "search").count() == 30 * 50
+
+
 def test_blocks_do_not_change_relevance(spark, many, monkeypatch):
     asked = spark.createDataFrame([(1, "a flat 3 in the NORTH"), (2, "north: flat 3, in a the"), (3, "zzz"), (4, None)], "request_id long, question string")
     whole = relevance.relevant_listings(asked, many).collect()
