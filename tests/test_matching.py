@@ -60,6 +60,14 @@ def test_equal_listings_are_counted_as_one_row(many, asked):
     assert alike(found.where("title is not null"), search.BOUND_COLUMNS).count() < found.count() / 50
 
 
+@pytest.mark.parametrize("by", [[], ["district"], ["rooms"], ["district", "rooms"]])
+def test_totals_equal_those_of_the_pairs(many, asked, by):
+    pairs = search.search_pairs(asked, many).groupBy("request_id", *by).agg(
+        F.count(F.lit(1)), F.count_if("is_dealer"), F.sum("price").cast("double"), F.sum("floor_area"))
+    totals = search.match_totals(asked, many, by).select("request_id", *by, "n", "dealers", "prices", "areas")
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, pairs.collect()))
+
+
 def test_pairs_are_not_compared_with_each_other(many, asked):
     def top(df):
         return df._jdf.queryExecution().optimizedPlan().nodeName()
