@@ -29,7 +29,7 @@ def _fragments_from_batches(batches, passthrough):
     import pyarrow as pa
 
     attrs_type = pa.list_(pa.struct([("text", pa.string()), ("disabled", pa.bool_())]))
-    for batch in batches:
+    for batch in html_fn.page_slices(batches):
         attrs, address, description, history, blocks = [], [], [], [], []
         for page in batch.column("html").to_pylist():
             frag = html_fn.detail_fragments(page)

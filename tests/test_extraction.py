@@ -157,3 +157,23 @@ def test_negation_can_be_read(spark):
 def test_marked_sections_are_comments():
     page = "<a href='/item/1'><div class=l>Sunny<![if lt IE 9]> flat<![made up]> here</div></a><a href='/item/2'><![x"
     assert [(card[0], card[1]) for card in category_cards(page)] == [("/item/1", "Sunnyflathere"), ("/item/2", None)]
+
+
+def test_a_task_holds_few_pages_at_once():
+    import gc
+
+    import pyarrow as pa
+
+    from rentscope.functions import html as html_fn
+    from rentscope.operators.details import _fragments_from_batches
+
+    page = '<div class="attr"><div class="at2">Balcony</div></div>'
+    batch = pa.RecordBatch.from_pydict({"url": [str(i) for i in range(200)], "html": [page] * 200})
+    gc.collect()
+    gc.disable()
+    try:
+        sizes = [out.num_rows for out in _fragments_from_batches(iter([batch]), ["url"])]
+        left = sum(isinstance(o, html_fn.Element) for o in gc.get_objects())
+    finally:
+        gc.enable()
+    assert sum(sizes) == 200 and max(sizes) <= html_fn.PAGES and left < 10
