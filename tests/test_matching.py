@@ -93,3 +93,13 @@ def test_blocks_do_not_change_relevance(spark, many, monkeypatch):
     assert sorted(relevance.relevant_listings(asked, many).collect()) == sorted(whole) and len(whole) == 100
     ids = [r["id"] for r in sorted(whole) if r["request_id"] == 1]
     assert ids == [f"{n:05d}" for n in range(4000) if n % 7 == 3 and n % 2 == 0][:50]
+
+
+def test_alerts_look_terms_up_once_for_all_requests(spark, many):
+    asked = spark.createDataFrame([(i, "flat 3" if i % 2 else "FLAT 3", None, None, i, None, None, False, 1, 20) for i in range(4)], REQUEST)
+    worded = search.word_requests(asked.withColumn("requested_at", F.lit(START.isoformat()).cast("timestamp_ntz")))
+    assert worded.select("wording").distinct().count() == 1 and worded.count() == 4
+    late = F.col("l.created_at") > F.col("r.requested_at") + F.make_dt_interval(mins=F.lit(2000))
+    pairs = search.pairs_between(worded.drop("wording"), many, [F.col("r.request_id"), F.col("l.id")], late)
+    want = [(i, f"{n:05d}") for i in range(4) for n in range(2001, 4000) if n % 7 == 3 and n % 10 and n % 2 + 1 <= i]
+    assert sorted(map(tuple, pairs.collect())) == sorted(want)
