@@ -103,3 +103,13 @@ def test_alerts_look_terms_up_once_for_all_requests(spark, many):
     pairs = search.pairs_between(worded.drop("wording"), many, [F.col("r.request_id"), F.col("l.id")], late)
     want = [(i, f"{n:05d}") for i in range(4) for n in range(2001, 4000) if n % 7 == 3 and n % 10 and n % 2 + 1 <= i]
     assert sorted(map(tuple, pairs.collect())) == sorted(want)
+
+
+def test_filters_are_compared_once_for_all_requests_that_share_them(spark, many, monkeypatch):
+    compared = []
+    within = search.within_bounds
+    monkeypatch.setattr(search, "within_bounds", lambda requests, *rest, **named: compared.append(requests.count()) or within(requests, *rest, **named))
+    rows = [(i, None, "north", None, 1, 100, None, False, 1, 20) for i in range(30)] + [(30, None, None, 2, None, None, None, False, 1, 20)]
+    got = search.search_pairs(spark.createDataFrame(rows, REQUEST), many).groupBy("request_id").count().collect()
+    expected = {**dict.fromkeys(range(30), many.where("district = 'North' and rooms <= 1 and price >= 100").count()), 30: many.where("rooms >= 2").count()}
+    assert {r["request_id"]: r["count"] for r in got} == expected and compared[0] == 2
