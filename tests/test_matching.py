@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentscope.operators import relevance, retrieval, search
-from rentscope.operators.matching import alike, ranked_bands, with_band
+from rentscope.operators.matching import alike, ranked_bands, spread_if_lumped, with_band
 
 START = datetime.datetime(2024, 1, 1)
 REQUEST = "request_id long, q string, district string, min_rooms long, max_rooms long, min_price long, max_price long, dealer_only boolean, page int, page_size int"
@@ -113,3 +113,9 @@ def test_filters_are_compared_once_for_all_requests_that_share_them(spark, many,
     got = search.search_pairs(spark.createDataFrame(rows, REQUEST), many).groupBy("request_id").count().collect()
     expected = {**dict.fromkeys(range(30), many.where("district = 'North' and rooms <= 1 and price >= 100").count()), 30: many.where("rooms >= 2").count()}
     assert {r["request_id"]: r["count"] for r in got} == expected and compared[0] == 2
+
+
+def test_tables_in_many_parts_are_not_moved_to_be_searched(many):
+    parts = many.repartition(8)
+    assert spread_if_lumped(parts) is parts
+    assert spread_if_lumped(many.coalesce(1)).rdd.getNumPartitions() > 8
