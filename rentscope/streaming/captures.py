@@ -1,7 +1,7 @@
 """Ingesting captured pages as they land.
 
 Each micro-batch tokenizes only the captures that just arrived and stages the compact
-results (capture metadata without HTML, raw cards, detail records) partitioned by
+results (capture metadata without HTML, raw cards, detail records) in folders by
 run, keyed by the micro-batch id so a replay rewrites nothing. Only the runs touched
 by the micro-batch are then re-derived from their staged data: which capture counts
 for a page, where the run stops and which detail page enriches a card can all change
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +31,8 @@ from rentscope.storage import list_children, path_exists, shared_dir
 
 #: Table versions between two micro-batches, for runs stored without new captures: more than any stream uses.
 VERSIONS_PER_EPOCH = 1 << 32
+#: Folders that the runs of a micro-batch are dealt to, so that the number of files doesn't grow with the number of runs.
+RUN_PARTS = 64
 MARKS = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("finished", T.BooleanType())])
 
 
@@ -51,31 +53,37 @@ def _complete_attempts(spark, root: str) -> dict[int, str]:
     return done
 
 
+def _run_part() -> Column:
+    return F.pmod(F.xxhash64("run_id"), F.lit(RUN_PARTS)).cast("int")
+
+
 def _write_epoch(df: DataFrame, root: str, epoch: int) -> None:
-    """Write ``df`` for one micro-batch as ``epoch=<e>/attempt=<token>/run_id=<r>``;
+    """Write ``df`` for one micro-batch as ``epoch=<e>/attempt=<token>/run_part=<n>``;
     nothing is written when a complete attempt of that epoch exists, and a failed
     attempt is left aside, never reused."""
     if epoch in _complete_attempts(df.sparkSession, root):
         return
-    df.write.partitionBy("run_id").parquet(f"{root.rstrip('/')}/epoch={epoch}/attempt={uuid.uuid4().hex}")
+    parts = df.withColumn("run_part", _run_part()).hint("rebalance", "run_part")
+    parts.write.partitionBy("run_part").parquet(f"{root.rstrip('/')}/epoch={epoch}/attempt={uuid.uuid4().hex}")
 
 
 def _read_epochs(spark, root: str, schema: T.StructType, runs: DataFrame | None = None) -> DataFrame:
     """Every complete epoch below ``root`` as one table (with ``epoch``), optionally only
-    the given runs; epoch, attempt and run_id are folder partitions, so Spark reads
+    the given runs; epoch, attempt and run_part are folder partitions, so Spark reads
     only the folders that pass."""
     done = _complete_attempts(spark, root)
-    full = T.StructType([f for f in schema.fields if f.name not in ("run_id", "epoch")]
+    full = T.StructType([f for f in schema.fields if f.name != "epoch"]
                         + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType()),
-                           T.StructField("run_id", T.LongType())])
+                           T.StructField("run_part", T.IntegerType())])
     if not done:
-        return spark.createDataFrame([], full).drop("attempt")
+        return spark.createDataFrame([], full).drop("attempt", "run_part")
     df = spark.read.schema(full).parquet(root)
     df = df.where(F.concat_ws(":", F.col("epoch").cast("string"), F.col("attempt"))
                   .isin([f"{e}:{a}" for e, a in done.items()])).drop("attempt")
     if runs is not None:
-        df = df.join(F.broadcast(runs), "run_id", "left_semi")
-    return df
+        parts = [r[0] for r in runs.select(_run_part()).distinct().collect()]
+        df = df.where(F.col("run_part").isin(parts)).join(F.broadcast(runs), "run_id", "left_semi")
+    return df.drop("run_part")
 
 
 def apply_capture_batch(batch: DataFrame, epoch_id: int, root: str, current: DataFrame,

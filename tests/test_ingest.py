@@ -199,3 +199,14 @@ def test_a_micro_batch_after_many_stored_versions_is_not_lost(spark, tmp_path):
     got = capture_stream.captured_table(spark, work).select(*jobs.TABLE_OUTPUT_COLUMNS)
     want = jobs.ingest_captures(spark, root)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_staged_files_do_not_grow_with_the_number_of_runs(spark, tmp_path):
+    from rentscope.streaming import captures as capture_stream
+
+    rows = spark.range(3000, numPartitions=6).select((F.col("id") % 1000).alias("run_id"), F.col("id").alias("capture_id"))
+    capture_stream._write_epoch(rows, str(tmp_path), 1)
+    assert len(list(tmp_path.rglob("part-*.parquet"))) <= 2 * capture_stream.RUN_PARTS
+    assert capture_stream._read_epochs(spark, str(tmp_path), rows.schema).count() == 3000
+    some = capture_stream._read_epochs(spark, str(tmp_path), rows.schema, rows.where("run_id in (7, 8)").select("run_id").distinct())
+    assert sorted(r["capture_id"] for r in some.collect()) == [7, 8, 1007, 1008, 2007, 2008]
