@@ -21,8 +21,6 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[str, np.ndarray] = {}
 
-_LIBC = ctypes.CDLL(None)
-
 #: Space, tab, line feed, vertical tab, form feed and carriage return part words.
 BLANK = np.zeros(256, bool)
 BLANK[[32, 9, 10, 11, 12, 13]] = True
@@ -79,8 +77,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def give_back_memory() -> None:
     """Return freed memory to the system: Spark keeps Python workers, with all they hold, for later stages."""
     pa.default_memory_pool().release_unused()
-    if hasattr(_LIBC, "malloc_trim"):
-        _LIBC.malloc_trim(0)
+    libc = ctypes.CDLL(None)  # opened here, as a library handle in the module could not be pickled with its functions
+    if hasattr(libc, "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

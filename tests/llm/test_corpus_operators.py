@@ -5,6 +5,7 @@ import hashlib
 import io
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from rentscope.functions.html import ship_by_value
 from rentscope.llm import jaccard_join, quality_rules, sentencepieces, simhash, suffix_dedup, token_files, toxicity, warc
 from rentscope.llm.files import store
 from rentscope.llm.packing import OpenBins, pack, token_pieces
@@ -64,6 +66,12 @@ def test_token_files_round_trip(spark, docs, nothing, texts, tmp_path):
     assert token_files.read_token_files(token_files.write_token_files(nothing, str(tmp_path / "b"), WORD_BPE, 1)).count() == 0
 
 
+def test_texts_are_counted_after_page_functions_were_shipped(docs, texts):
+    ship_by_value()
+    rows = quality_rules.text_statistics(docs).collect()
+    assert sum(r["n_words"] for r in rows) == sum(len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in texts)
+
+
 def test_compressed_ids_of_every_width():
     values = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1] * 3, np.uint32)
     control, data = token_files.compress(values)
