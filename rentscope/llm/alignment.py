@@ -65,57 +65,91 @@ class Aligner:
         self.a, self.b = Tokenizer.from_file(byte_bpe), piece_encoder(pieces)
         self.a.encode_special_tokens = True
         byte_of, lib = _byte_characters(), self.b.library
-        self.bytes_a = [bytes(map(byte_of.get, self.a.id_to_token(i))) if set(self.a.id_to_token(i)) <= byte_of.keys() else b"" for i in range(self.a.get_vocab_size())]
+        bytes_a = [bytes(map(byte_of.get, self.a.id_to_token(i))) if set(self.a.id_to_token(i)) <= byte_of.keys() else b"" for i in range(self.a.get_vocab_size())]
         single = {int(i): bytes([byte]) for byte, i in enumerate(self.b.bytes)}
-        self.bytes_b = [single.get(i, b"" if lib.is_control(i) or lib.is_unknown(i) else lib.id_to_piece(i).replace(SPACE, " ").encode()) for i in range(lib.get_piece_size())]
-        self.sizes_a, self.sizes_b = (np.array(list(map(len, known)), np.int64) for known in (self.bytes_a, self.bytes_b))
-        self.names = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        bytes_b = [single.get(i, b"" if lib.is_control(i) or lib.is_unknown(i) else lib.id_to_piece(i).replace(SPACE, " ").encode()) for i in range(lib.get_piece_size())]
         # Where a byte is also a piece, the model uses the piece.
-        known = {self.bytes_b[i]: i for i in sorted(range(len(self.bytes_b)), key=lambda i: i not in single)}
-        self.same = np.array([known.get(token, -1) if token else -1 for token in self.bytes_a])
+        known = {bytes_b[i]: i for i in sorted(range(len(bytes_b)), key=lambda i: i not in single)}
+        self.same = np.array([known.get(token, -1) if token else -1 for token in bytes_a])
+        self.bytes_a, self.bytes_b = pa.array(bytes_a, pa.large_binary()), pa.array(bytes_b, pa.large_binary())
+        #: Each id as groups write it: before another id of its side, as A's last and as B's last.
+        self.written = pa.array([f"{i}{mark}" for i in range(max(len(bytes_a), len(bytes_b))) for mark in ",|;"], pa.large_string())
 
-    def align(self, stretches: list[str]) -> dict[str, np.ndarray]:
-        """Groups and sizes of each stretch, and the links (a, b, stretch) between overlapping tokens.
+    def align(self, stretches: pa.LargeStringArray) -> dict[str, np.ndarray | pa.Array]:
+        """Groups (each with a semicolon after it) and sizes of each stretch, and the links (a, b, stretch) between overlapping tokens.
 
         `lost` marks stretches whose bytes one side doesn't give back; they have no tokens.
         """
-        found = [self._align(stretches[at : at + TOGETHER]) for at in range(0, len(stretches), TOGETHER)] or [self._align([])]
+        found = [self._align(stretches.slice(at, TOGETHER)) for at in range(0, max(len(stretches), 1), TOGETHER)]
         for number, part in enumerate(found):
             part["stretch"] += np.int32(number * TOGETHER)
-        return {name: np.concatenate([part[name] for part in found]) for name in found[0]}
-
-    def _align(self, stretches: list[str]) -> dict[str, np.ndarray]:
-        count = len(stretches)
-        ids_a = [code.ids for code in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
-        ids_b = [np.frombuffer(ids, "<u4").tolist() for _, ids in self.b.learn(stretches)]
-        lost = np.zeros(count, bool)
-        for ids, known in ((ids_a, self.bytes_a), (ids_b, self.bytes_b)):
-            given = [b"".join(map(known.__getitem__, one)) for one in ids]
-            lost |= np.array([data != text.encode() for data, text in zip(given, stretches, strict=True)], bool)
-        for n in np.flatnonzero(lost).tolist():
-            ids_a[n], ids_b[n] = [], []
-
-        def lay_out(ids: list[list[int]], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """All ids, where each token ends in the joined text, and its stretch."""
-            flat = np.fromiter(chain.from_iterable(ids), np.int64)
-            return flat, np.cumsum(sizes[flat]), np.repeat(np.arange(count), list(map(len, ids)))
-
-        a, ends_a, owner_a = lay_out(ids_a, self.sizes_a)
-        b, ends_b, owner_b = lay_out(ids_b, self.sizes_b)
-        # The tokens of B that overlap one of A follow each other.
-        first = np.searchsorted(ends_b, np.concatenate(([0], ends_a[:-1]))[: len(a)], side="right")
-        times = np.searchsorted(ends_b, ends_a) + 1 - first
+        groups = pa.concat_arrays([part.pop("groups") for part in found])
+        return {"groups": groups, **{name: np.concatenate([part[name] for part in found]) for name in found[0]}}
+
+    def _encode_a(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A's ids of all stretches, and where each stretch's begin.
+
+        Stretches are encoded as one text up to the next that ends in white space, which could join the space after it.
+        """
+
+        def encode(edges: np.ndarray) -> list[list[int]]:
+            texts = [data[i:j].tobytes().decode() for i, j in zip(edges.tolist(), edges[1:].tolist(), strict=False)]
+            return [code.ids for code in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+
+        cut = ~_after_visible(data)[offsets]
+        cut[[0, -1]] = True
+        ids = np.fromiter(chain.from_iterable(encode(offsets[cut])), np.int64)
+        given, ends = text_bytes(self.bytes_a.take(pa.array(ids)))
+        if np.array_equal(given, data):
+            return ids, np.searchsorted(ends, offsets)
+        alone = encode(offsets)
+        return np.fromiter(chain.from_iterable(alone), np.int64), np.cumsum([0, *map(len, alone)])
+
+    def _align(self, stretches: pa.LargeStringArray) -> dict[str, np.ndarray | pa.Array]:
+        data, offsets = text_bytes(stretches)
+        (a, starts_a), (b, starts_b) = self._encode_a(data, offsets), self.b.encode_words(stretches.to_pylist())
+        lost = _differ(data, offsets, self.bytes_a.take(pa.array(a)), starts_a) | _differ(data, offsets, self.bytes_b.take(pa.array(b)), starts_b)
+        if lost.any():
+            (a, starts_a), (b, starts_b) = _without(lost, a, starts_a), _without(lost, b, starts_b)
+
+        # Where tokens end in the joined text. The tokens of B that overlap one of A follow each other.
+        ends_a, ends_b = (text_bytes(known.take(pa.array(ids)))[1][1:] for known, ids in ((self.bytes_a, a), (self.bytes_b, b)))
+        last = np.searchsorted(ends_b, ends_a)
+        closes_a, closes_b = ends_b[last] == ends_a, np.zeros(len(b), bool)
+        closes_b[last[closes_a]] = True
+        first = np.concatenate(([0], last + closes_a))[:-1]
+        times = last + 1 - first
         link_a = np.repeat(np.arange(len(a)), times)
         link_b = np.arange(len(link_a)) + np.repeat(first - np.cumsum(times) + times, times)
 
-        both = np.intersect1d(ends_a, ends_b)
-        cuts_a, cuts_b = ([0, *(np.searchsorted(ends, both) + 1).tolist()] for ends in (ends_a, ends_b))
-        names_a, names_b = (list(map(self.names.__getitem__, ids.tolist())) for ids in (a, b))
-        groups = [",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:], strict=False)]
-        owner = owner_a[np.array(cuts_a[1:], np.int64) - 1]
-        cuts = np.searchsorted(owner, np.arange(count + 1)).tolist()
-        sizes = {name: np.bincount(of, minlength=count) for name, of in (("n_a", owner_a), ("n_b", owner_b), ("n_groups", owner), ("n_links", owner_a[link_a]))}
-        return {"lost": lost, "groups": np.array([";".join(groups[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)], object), **sizes, "a": a[link_a].astype(np.int32), "b": b[link_b].astype(np.int32), "stretch": owner_a[link_a].astype(np.int32)}
+        # A group's tokens of A stand before those of B.
+        until_a, until_b = np.flatnonzero(closes_a) + 1, np.flatnonzero(closes_b) + 1
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.concatenate(([0], until_b))[np.cumsum(closes_a) - closes_a]] = 3 * a + closes_a
+        order[np.arange(len(b)) + until_a[np.cumsum(closes_b) - closes_b]] = 3 * b + 2 * closes_b
+        text, places = text_bytes(self.written.take(pa.array(order)))
+        groups = pa.LargeStringArray.from_buffers(len(stretches), pa.py_buffer(places[starts_a + starts_b]), pa.py_buffer(text))
+
+        sizes = {"n_a": np.diff(starts_a), "n_b": np.diff(starts_b), "n_groups": _per_text(closes_a, starts_a), "n_links": _per_text(times, starts_a)}
+        owner = np.repeat(np.arange(len(stretches), dtype=np.int32), sizes["n_links"])
+        return {"lost": lost, "groups": groups, **sizes, "a": a[link_a].astype(np.int32), "b": b[link_b].astype(np.int32), "stretch": owner}
+
+
+def _differ(data: np.ndarray, offsets: np.ndarray, tokens: pa.Array, starts: np.ndarray) -> np.ndarray:
+    """Which stretches of the data aren't what their tokens give together."""
+    given, ends = text_bytes(tokens)
+    sizes, own = np.diff(offsets), np.diff(ends[starts])
+    differ = sizes != own
+    if differ.any():
+        data, given = data[np.repeat(~differ, sizes)], given[np.repeat(~differ, own)]
+    if not np.array_equal(data, given):
+        differ[np.repeat(np.arange(len(sizes)), np.where(differ, 0, sizes))[data != given]] = True
+    return differ
+
+
+def _without(lost: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.diff(starts)
+    return ids[np.repeat(~lost, sizes)], np.concatenate(([0], np.cumsum(sizes * ~lost)))
 
 
 @lru_cache(maxsize=1)
@@ -125,7 +159,15 @@ def _aligner(byte_bpe: str, pieces: str) -> Aligner:
     return Aligner(byte_bpe, pieces)
 
 
-def _cut(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def _after_visible(data: np.ndarray) -> np.ndarray:
+    """Whether a visible character ends before each byte, and at the end of the data."""
+    padded = np.concatenate((np.zeros(3, np.uint8), data))
+    third, second, before = padded[:-2], padded[1:-1], padded[2:]
+    wide = (second == 0xC2) & ((before == 0x85) | (before == 0xA0)) | (third == 0xE1) & (second == 0x9A) | (third == 0xE2) & (second & 0xFE == 0x80) | (third == 0xE3) & (second == 0x80)
+    return (before > 32) & (before != 127) & ~wide
+
+
+def _cut(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray, np.ndarray]:
     """Different stretches of the texts, the number of each stretch in order, and where each text's begin.
 
     A space leads every text that isn't empty. After rare kinds of white space no cut is made.
@@ -133,14 +175,11 @@ def _cut(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_string()).fill_null("")
     blank = pa.scalar("", pa.large_string())
     data, offsets = text_bytes(pc.binary_join_element_wise(pc.if_else(pc.equal(texts, blank), blank, pa.scalar(" ", pa.large_string())), texts, blank))
-    padded = np.concatenate((np.zeros(3, np.uint8), data))
-    third, second, before = padded[:-3], padded[1:-2], padded[2:-1]
-    wide = (second == 0xC2) & ((before == 0x85) | (before == 0xA0)) | (third == 0xE1) & (second == 0x9A) | (third == 0xE2) & (second & 0xFE == 0x80) | (third == 0xE3) & (second == 0x80)
-    edge = np.append((data == 32) & (before > 32) & (before != 127) & ~wide, False)
+    edge = np.append(data == 32, False) & _after_visible(data)
     edge[offsets] = True
     edges = np.flatnonzero(edge)
     found = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)).dictionary_encode()
-    return found.dictionary.to_pylist(), found.indices.to_numpy(), np.searchsorted(edges, offsets)
+    return found.dictionary, found.indices.to_numpy(), np.searchsorted(edges, offsets)
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,13 +234,15 @@ def _encode(batches: Iterator[pa.RecordBatch], aligner: Aligner, digests: bool)
         links[~direct] = place
         times = np.bincount(place, weight[~direct], len(pairs)).astype(np.int64)
 
-        written = (";".join(found["groups"][which[i:j]]) for i, j in zip(starts.tolist(), starts[1:].tolist(), strict=False))
-        groups = [hashlib.sha256(text.encode()).hexdigest() if digests and text else text for text in written]
+        text, places = text_bytes(found["groups"].take(pa.array(which)))
+        ends = places[starts].tolist()
+        written = (text[i : max(i, j - 1)].tobytes() for i, j in zip(ends, ends[1:], strict=False))
+        groups = [hashlib.sha256(one).hexdigest() if digests and one else one.decode() for one in written]
         numbers = [_packed(which[i:j]) for i, j in zip(starts.tolist(), starts[1:].tolist(), strict=False)]
         sizes = {name: _per_text(found[name][which], starts) for name in COUNTS[:4]}
         yield _rows(len(docs), part=np.full(len(docs), part), doc_id=docs.column("doc_id"), stretches=numbers, groups=groups, **sizes)
         yield _rows(1, part=[part], links_of=[found["n_links"]], links=[links], pairs=[pairs], times=[times])
-        del found, groups, numbers, stretches
+        del found, groups, numbers, stretches, text
         give_back_memory()
     yield _rows(1, pairs=[np.flatnonzero(equal)], times=[equal[equal > 0]])
 

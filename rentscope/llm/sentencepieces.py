@@ -113,7 +113,8 @@ class PieceEncoder(WordMemory):
         order = np.argsort(word, kind="stable")
         return symbols[order], word[order]
 
-    def learn(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after another, and where each word's begin (with the total at the end)."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         points = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le", "surrogatepass"), "<u4")
         symbols, word = self.merge(self.symbols[points], np.repeat(np.arange(len(words)), sizes))
@@ -124,8 +125,11 @@ class PieceEncoder(WordMemory):
             fallback = np.repeat(other, times)
             symbols, word = np.repeat(symbols, times), np.repeat(word, times)
             symbols[fallback] = self.bytes[[byte for character in spelled for byte in character]]
-        data = symbols.astype("<u4").tobytes()
-        ends = (4 * np.searchsorted(word, np.arange(len(words) + 1))).tolist()
+        return symbols, np.searchsorted(word, np.arange(len(words) + 1))
+
+    def learn(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        symbols, starts = self.encode_words(words)
+        data, ends = symbols.astype("<u4").tobytes(), (4 * starts).tolist()
         return zip(words, (data[i:j] for i, j in zip(ends[:-1], ends[1:], strict=True)), strict=True)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,13 @@
 """Token alignment on small texts made for the tests, against the libraries and a comparison of all tokens."""
 
 import hashlib
+import json
 import os
 import random
+import sys
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -63,3 +66,33 @@ def test_alignment_equals_a_comparison_of_all_tokens(spark, monkeypatch, part_by
 
 def test_an_empty_table_has_no_tokens(spark):
     assert alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string"), A, B).count() == 0
+
+
+def test_stretches_reach_the_tokenizer_as_few_long_texts():
+    aligner = alignment.Aligner(A, B)
+
+    class Counted:
+        library, texts = aligner.a, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.library.encode_batch_fast(texts, **options)
+
+    aligner.a = Counted()
+    stretches = alignment._cut(pa.array([" ".join(f"word{i}" for i in range(1_000)), "ends in space ", "last one"]))[0]
+    found = aligner.align(stretches)
+    assert len(stretches) == len(found["n_a"]) > 1_000 and not found["lost"].any()
+    assert aligner.a.texts <= 3
+
+
+def test_only_texts_that_the_tokenizer_changes_have_no_tokens(spark, monkeypatch, tmp_path):
+    with open(A, encoding="utf-8") as file:
+        model = json.load(file) | {"normalizer": {"type": "Lowercase"}}
+    path = tmp_path / "lower.json"
+    path.write_text(json.dumps(model), encoding="utf-8")
+    monkeypatch.setattr(sys.modules[__name__], "A", str(path))
+    texts = ["all in lower case", "One capital", "İ grows by a byte", "more lower case"]
+    got = alignment.align_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), A, B).collect()
+    want = [(i, *row) for i, row in enumerate(plain(texts))]
+    assert sorted(map(tuple, got)) == want
+    assert [row[1] > 0 for row in want] == [True, False, False, True]
