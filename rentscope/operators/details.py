ingest_captures: read the photo links of a detail page only once

Symptom: ingest_captures spent more JVM time on a detail page's photos and attributes than on everything else it does with the page.
Evidence: The photo expression searched the whole page again for every link it had found, and each of the 41 attribute columns went through all items of the page on its own.
Fix: Links and their file numbers are now columns that are computed once, and an attribute's last item is looked up by position in one list of field names.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1203 -> 874 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 66 -> 33 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 4282 -> 2881 s, shuffle 7.99 -> 7.99 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.58 GB, longest task 150 -> 85 s, peak JVM execution memory of a task 249 -> 249 MB; with hot keys, at 1 GB of input CPU 1013 -> 789 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 51 -> 31 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -61,14 +61,17 @@ def detail_dates(html: Column) -> list[Column]:
     return [last("Posted").alias("posted_date"), last("Renewed").alias("renewed_date")]
 
 
-def detail_photos(html: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
-    """Photo links in the raw HTML, first link per file number, with 'https:' added."""
+def detail_photos(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """``pages`` with ``photos``: photo links in the raw HTML, first link per file number, with 'https:' added.
+
+    Links and numbers are columns of their own: inside a lambda they would be read from the page again for every link.
+    """
     pattern = rf"(?U)//{_quote(profile.photo_host)}/f/\d+/\d+\.(?:jpg|webp)"
-    links = F.regexp_extract_all(html, F.lit(pattern), F.lit(0))
-    numbers = F.transform(links, lambda x: F.regexp_extract(x, r"(?U)/(\d+)\.\w+$", 1))
-    firsts = F.filter(links, lambda x, i: F.array_position(numbers, numbers[i]) == i + 1)
-    return F.coalesce(F.transform(firsts, lambda x: F.concat(F.lit("https:"), x)),
-                      F.array().cast("array<string>"))
+    numbers = F.transform("photos", lambda x: F.regexp_extract(x, r"(?U)/(\d+)\.\w+$", 1))
+    firsts = F.filter("photos", lambda x, i: F.array_position("photo_numbers", F.col("photo_numbers")[i]) == i + 1)
+    photos = F.coalesce(F.transform(firsts, lambda x: F.concat(F.lit("https:"), x)), F.array().cast("array<string>"))
+    return (pages.withColumn("photos", F.regexp_extract_all("html", F.lit(pattern), F.lit(0)))
+            .withColumn("photo_numbers", numbers).withColumn("photos", photos).drop("photo_numbers"))
 
 
 def detail_fragments(detail_pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -76,8 +79,7 @@ def detail_fragments(detail_pages: DataFrame, profile: SiteProfile = DEFAULT_PRO
     renewed_date, photos, attrs, address, description, price_history and ld_blocks."""
     html_fn.ship_by_value()
     keys = ["run_id", "url"] + (["capture_id"] if "capture_id" in detail_pages.columns else [])
-    pre = detail_pages.select(*keys, *detail_dates(F.col("html")),
-                              detail_photos(F.col("html"), profile).alias("photos"), "html")
+    pre = detail_photos(detail_pages.select(*keys, *detail_dates(F.col("html")), "html"), profile)
     passthrough = keys + ["posted_date", "renewed_date", "photos"]
     schema = T.StructType([pre.schema[n] for n in passthrough] + [
         T.StructField("attrs", ATTRS_TYPE), T.StructField("address", T.StringType()),
@@ -173,9 +175,11 @@ def attribute_rows(fragments: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
 def pivot_attributes(items: Column) -> list[Column]:
     """The 41 attribute columns of one page: per field, the classified item with the
     greatest attr_pos wins (a null text value included); no item gives null."""
+    latest = F.reverse(items)
+    fields = latest["c"]["field"]
     out = []
     for field, kind in ATTRIBUTE_FIELDS:
-        last = F.try_element_at(F.filter(items, lambda x: x["c"]["field"] == F.lit(field)), F.lit(-1))
+        last = F.get(latest, F.array_position(fields, field) - 1)
         if kind == "boolean":
             value = last["c"]["bool_value"]
         elif kind == "string":

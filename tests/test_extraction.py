@@ -177,3 +177,23 @@ def test_a_task_holds_few_pages_at_once():
     finally:
         gc.enable()
     assert sum(sizes) == 200 and max(sizes) <= html_fn.PAGES and left < 10
+
+
+def test_photo_links_are_read_once_per_page(spark):
+    photos = "".join(f'<img src="//s.rentals.example/f/{i}/{i % 3}.jpg">' for i in range(6))
+    pages = spark.createDataFrame([(1, "a", photos), (1, "b", None)], "run_id bigint, url string, html string")
+    found = details.detail_fragments(pages)
+    assert [r["photos"] for r in found.orderBy("url").collect()] == [
+        [f"https://s.rentals.example/f/{i}/{i}.jpg" for i in range(3)], []]
+    # Once for the photos and once for each of the two dates.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 3
+
+
+def test_the_last_item_of_a_field_wins(spark):
+    items = ["Balcony", "Elevator", "BalconyOpen", "Floor 3", "Floor x", "Balcony", "Unknown"]
+    page = '<div class="attr">' + "".join(f'<div class="at2">{text}</div>' for text in items) + "</div>"
+    pages = _pages_df(spark, "https://rentals.example/en/item/1", page).union(
+        _pages_df(spark, "https://rentals.example/en/item/2", ""))
+    parsed = details.parse_details(details.detail_fragments(pages)).orderBy("url")
+    columns = ["balcony", "elevator", "floor", "has_tv"]
+    assert [tuple(r) for r in parsed.select(*columns).collect()] == [(None, True, 3, None), (None,) * 4]
