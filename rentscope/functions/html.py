enrich_with_details: read plain HTML tags with one pattern each

Symptom: enrich_with_details spent most of its CPU time in the Python workers that parse pages.
Evidence: A profile shows that the standard parser matches several patterns for every tag and counts the lines of the page, though nearly all tags are a plain name with quoted attributes.
Fix: Plain tags are read with one pattern each, and all others go to the standard parser as before. Lines are no longer counted, and elements are kept in document order instead of being collected from the tree again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 897 -> 738 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 58 -> 42 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4287 -> 2892 s, shuffle 3.82 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 168 -> 104 s, peak JVM execution memory of a task 249 -> 249 MB; with hot keys, at 1 GB of input CPU 1111 -> 790 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 74 -> 44 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -15,6 +15,7 @@ Spark column expressions. Rules that decide results:
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset({
@@ -23,6 +24,14 @@ VOID_TAGS = frozenset({
 })
 TEXTLESS_TAGS = frozenset({"script", "style"})
 
+# Most tags are written alike: small letters, and double quotes around values without entities.
+# Each is read with one pattern; the standard parser takes several, and is left those that differ.
+_PLAIN_START = re.compile(r'<([a-z][a-z0-9]*)((?: [a-z][a-z-]*="[^"&]*")*)>')
+_PLAIN_ATTRIBUTE = re.compile(r' ([a-z-]+)="([^"]*)"')
+_PLAIN_END = re.compile(r"</([a-z][a-z0-9]*)>")
+#: Tags after which the parser may read text by other rules.
+_RAW_TEXT_TAGS = TEXTLESS_TAGS | {"iframe", "noembed", "noframes", "noscript", "plaintext", "textarea", "title", "xmp"}
+
 #: Pages whose results a task holds at once.
 PAGES = 64
 
@@ -66,11 +75,6 @@ class Element:
             return self.children[0]
         return None
 
-    def let_go(self) -> None:
-        """Cut the links to parents: without these cycles a tree is freed as soon as it is dropped."""
-        for node in self.iter_elements():
-            node.parent = None
-
     def has_ancestor_class(self, name: str) -> bool:
         node = self.parent
         while node is not None:
@@ -83,19 +87,18 @@ class Element:
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None)
-        self.stack = [self.root]
+        self.elements: list[Element] = []
+        self.stack = [Element("#document", {}, None)]
         self.text_ended = False
 
     def handle_starttag(self, tag, attrs):
-        first = {}
-        for name, value in attrs:
-            first.setdefault(name, value if value is not None else "")
+        first = {name: value or "" for name, value in reversed(attrs)}
         if tag == "a":
             self._close("a")
         parent = self.stack[-1]
         node = Element(tag, first, parent)
         parent.children.append(node)
+        self.elements.append(node)
         if tag not in VOID_TAGS:
             self.stack.append(node)
 
@@ -124,6 +127,24 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.text_ended = True
 
+    def parse_starttag(self, i):
+        plain = _PLAIN_START.match(self.rawdata, i)
+        if plain is None or plain[1] in _RAW_TEXT_TAGS:
+            return super().parse_starttag(i)
+        self.handle_starttag(plain[1], _PLAIN_ATTRIBUTE.findall(plain[2]))
+        return plain.end()
+
+    def parse_endtag(self, i):
+        plain = _PLAIN_END.match(self.rawdata, i)
+        if plain is None or self.cdata_elem is not None:
+            return super().parse_endtag(i)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
+    def updatepos(self, i, j):
+        """Only move on: counting lines reads every page once more, and nothing asks for them."""
+        return j
+
     def parse_marked_section(self, i, report=1):
         """``<![...>`` of any kind is a comment up to the next ``>``, as in browsers."""
         return self.parse_bogus_comment(i)
@@ -136,12 +157,19 @@ def page_slices(batches, pages: int = PAGES):
             yield batch.slice(start, pages)
 
 
-def parse_tree(html: str | None) -> Element:
+def parse_elements(html: str | None) -> list[Element]:
+    """All elements of the page's tree in document order."""
     builder = _TreeBuilder()
     if html:
         builder.feed(html)
         builder.close()
-    return builder.root
+    return builder.elements
+
+
+def let_go(elements: list[Element]) -> None:
+    """Cut the links to parents: without these cycles a tree is freed as soon as it is dropped."""
+    for node in elements:
+        node.parent = None
 
 
 def category_cards(html: str | None, link_marker: str = "/item/") -> list[tuple]:
@@ -150,9 +178,9 @@ def category_cards(html: str | None, link_marker: str = "/item/") -> list[tuple]
     Each tuple is (href, title, price_text, summary_text, is_dealer, images) where
     images is a list of (src, data_original) for the card's ``img`` elements.
     """
-    root = parse_tree(html)
+    elements = parse_elements(html)
     cards = []
-    for el in root.iter_elements():
+    for el in elements:
         if el.tag != "a":
             continue
         href = el.attrs.get("href")
@@ -175,7 +203,7 @@ def category_cards(html: str | None, link_marker: str = "/item/") -> list[tuple]
             elif tag == "img":
                 images.append((inner.attrs.get("src"), inner.attrs.get("data-original")))
         cards.append((href, title, price, summary, dealer, images))
-    root.let_go()
+    let_go(elements)
     return cards
 
 
@@ -188,11 +216,11 @@ def detail_fragments(html: str | None) -> dict:
     elements of class ``down`` or ``up``; ``ld_blocks``: bodies of
     ``script[type=application/ld+json]`` elements.
     """
-    root = parse_tree(html)
+    elements = parse_elements(html)
     attrs, history, blocks = [], [], []
     address = description = None
     seen_loc = seen_body = False
-    for el in root.iter_elements():
+    for el in elements:
         cls = el.classes
         if el.tag == "div" and "at2" in cls and el.has_ancestor_class("attr"):
             attrs.append((el.text(), "disabled" in cls))
@@ -208,7 +236,7 @@ def detail_fragments(html: str | None) -> dict:
             body = el.raw_string()
             if body is not None:
                 blocks.append(body)
-    root.let_go()
+    let_go(elements)
     return {"attrs": attrs, "address": address, "description": description,
             "history": history, "ld_blocks": blocks}
 

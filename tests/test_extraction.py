@@ -197,3 +197,23 @@ def test_the_last_item_of_a_field_wins(spark):
     parsed = details.parse_details(details.detail_fragments(pages)).orderBy("url")
     columns = ["balcony", "elevator", "floor", "has_tv"]
     assert [tuple(r) for r in parsed.select(*columns).collect()] == [(None, True, 3, None), (None,) * 4]
+
+
+def test_plain_and_unusual_tags_read_alike(monkeypatch):
+    from html.parser import HTMLParser
+
+    left_over = []
+    for name in ("parse_starttag", "parse_endtag"):
+        def counted(self, i, standard=getattr(HTMLParser, name)):
+            left_over.append(i)
+            return standard(self, i)
+        monkeypatch.setattr(HTMLParser, name, counted)
+    plain = ('<div class="attr"><div class="at2 disabled">Balcony</div></div><div class="loc" class="up">5 > 4</div>'
+             '<div class="body"><img src="a>b" alt="">Sunny</div><span class="down">-1</span>')
+    unusual = (plain.replace('="at2 disabled"', "='at2 disabled'").replace('class="loc"', "CLASS = loc")
+               .replace("</div>", "</DIV >").replace('alt=""', "alt"))
+    first = detail_fragments(plain)
+    assert not left_over
+    assert first == detail_fragments(unusual) and left_over
+    assert first["attrs"] == [("Balcony", True)] and first["address"] == "5 > 4" and first["history"] == ["-1"]
+    assert detail_fragments('<script><div class="loc">x</div></script><div class="loc">y</div>')["address"] == "y"
