@@ -119,3 +119,10 @@ def test_tables_in_many_parts_are_not_moved_to_be_searched(many):
     parts = many.repartition(8)
     assert spread_if_lumped(parts) is parts
     assert spread_if_lumped(many.coalesce(1)).rdd.getNumPartitions() > 8
+
+
+def test_listings_in_many_parts_are_searched_where_they_lie(many, asked):
+    def moved(listings):
+        return "RoundRobinPartitioning" in search.search_listings(asked, listings)._jdf.queryExecution().executedPlan().toString()
+
+    assert not moved(many) and moved(many.coalesce(1))
